@@ -105,13 +105,20 @@ def fit_one(days: np.ndarray, y: np.ndarray, yearly: bool = True, weekly: bool =
 
     hist = int(math.floor(n * CHANGEPOINT_RANGE))
     n_cp = max(0, min(MAX_CHANGEPOINTS, hist - 1))
+    yo = YEARLY_ORDER if yearly else 0
+    wo = WEEKLY_ORDER if weekly else 0
+    if np.all(ys == ys[0]):
+        # A constant series is its own posterior mode up to the priors' pull
+        # on the level, which is negligible; state it exactly.
+        out = np.zeros(PARAMS_LEN)
+        out[0:HEADER] = [y_scale, start, span, 0.0, ys[0], 0, yo, wo]
+        return out.tolist()
+
     if n_cp > 0:
         idx = np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:]
         cps = t[idx]
     else:
         cps = np.zeros(0)
-    yo = YEARLY_ORDER if yearly else 0
-    wo = WEEKLY_ORDER if weekly else 0
 
     blocks = [np.ones((n, 1)), t[:, None], np.maximum(t[:, None] - cps[None, :], 0.0)]
     blocks.append(_fourier(days.astype(float), YEARLY_PERIOD, yo))

@@ -59,21 +59,30 @@ def quality_grain(
     )
 
 
-def null_profile_columns(grain: DataFrame, settings: ReportSettings = ReportSettings()) -> list[str]:
+def null_profile_columns(
+    grain: DataFrame, settings: ReportSettings = ReportSettings(), with_year: bool | None = None
+) -> list[str]:
     cols = settings.columns
     names = [cols.week, cols.franchise, cols.sales, cols.units]
-    if cols.year in grain.columns:
+    if with_year if with_year is not None else cols.year in grain.columns:
         names.append(cols.year)
     names.append(cols.period)
     return names
 
 
-def null_profile(grain: DataFrame, settings: ReportSettings = ReportSettings()) -> DataFrame:
-    """(Column, Null_Count) for week, franchise, sales, units, [year,] period."""
+def null_profile(
+    grain: DataFrame, settings: ReportSettings = ReportSettings(), with_year: bool | None = None
+) -> DataFrame:
+    """(Column, Null_Count) for week, franchise, sales, units, [year,] period.
+
+    ``year`` is profiled when the input carried it (default: when the grain
+    has it); a year derived from the week is not part of the profile.
+    """
     cols = settings.columns
     rows = F.col(GRAIN_ROWS)
     counts = []
-    for name in null_profile_columns(grain, settings):
+    names = null_profile_columns(grain, settings, with_year)
+    for name in names:
         if name == cols.units:
             c = F.sum(NULL_UNITS)
         elif name == cols.sales:
@@ -82,7 +91,6 @@ def null_profile(grain: DataFrame, settings: ReportSettings = ReportSettings())
             c = F.sum(F.when(_c(name).isNull(), rows).otherwise(0))
         counts.append(F.coalesce(c, F.lit(0)).cast(T.LongType()))
     one = grain.agg(*[c.alias(f"_n{i}") for i, c in enumerate(counts)])
-    names = null_profile_columns(grain, settings)
     entries = ", ".join(f"{i}, {_sql_text(n)}, `_n{i}`" for i, n in enumerate(names))
     return (
         one.select(F.expr(f"stack({len(names)}, {entries}) AS (_pos, Column, Null_Count)"))
