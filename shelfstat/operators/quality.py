@@ -147,17 +147,21 @@ def _sql_text(s: str) -> str:
 
 
 def quality_summary(
-    grain: DataFrame, parsed_rows: DataFrame, settings: ReportSettings = ReportSettings()
+    grain: DataFrame, parsed_rows: DataFrame | F.Column, settings: ReportSettings = ReportSettings()
 ) -> DataFrame:
     """Nine (Metric, Value) lines in report order.
 
-    ``parsed_rows`` is the typed table before de-duplication; its row count
-    minus the grain's row total is the number of copies removed.
+    ``parsed_rows`` is the typed table before de-duplication (or a column
+    holding its row count); that count minus the grain's row total is the
+    number of copies removed.
     """
     cols = settings.columns
     inc = _c(cols.include) == "Include"
     week = _c(cols.week)
-    raw_count = parsed_rows.select(F.count(F.lit(1))).scalar()
+    if isinstance(parsed_rows, DataFrame):
+        raw_count = parsed_rows.select(F.count(F.lit(1))).scalar()
+    else:
+        raw_count = parsed_rows
     one = grain.agg(
         (raw_count - F.coalesce(F.sum(GRAIN_ROWS), F.lit(0))).alias("v0"),
         F.coalesce(F.sum(NEG_UNITS), F.lit(0)).alias("v1"),
