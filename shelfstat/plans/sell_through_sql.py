@@ -263,3 +263,7 @@ SELECT CAST(count(*) AS BIGINT) AS rows_exported, CAST(count(DISTINCT week) AS B
 
 QUALITY_SUMMARY_SQL = quality_sql()
 TYPED_QUALITY_SUMMARY_SQL = quality_sql(TYPED_PARSED)
+
+STREAM_WEEKLY_FRANCHISE_TOTALS_SQL = f"""WITH {RAW_PARSED}, clean AS (SELECT DISTINCT * FROM raw_parsed)
+SELECT week, franchise, {total_sql('st_units')} AS Units, {total_sql('st_retail_usd')} AS Sales
+FROM clean WHERE week IS NOT NULL AND franchise IS NOT NULL GROUP BY week, franchise"""
