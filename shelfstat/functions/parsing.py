@@ -24,9 +24,14 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
 MAX_MAGNITUDE = 1e22
 
 
+# White space trimmed from both ends: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(c: Column) -> Column:
     """Trim white space (spaces, tabs, line breaks) at both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def parse_date_text(c: Column) -> Column:
@@ -37,10 +42,13 @@ def parse_date_text(c: Column) -> Column:
     moved to a week end.
     """
     s = strip_space(c)
+    # The patterns fix the shape; the date cast then rejects impossible days.
     iso = F.regexp_extract(s, ISO_DATE_PATTERN, 1)
+    us = F.regexp_extract(s, US_DATE_PATTERN, 0)
+    us_as_iso = F.concat_ws("-", F.substring_index(us, "/", -1), F.substring_index(us, "/", 1), F.substring_index(F.substring_index(us, "/", 2), "/", -1))
     return (
-        F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(iso, "yyyy-M-d"))
-        .when(s.rlike(US_DATE_PATTERN), F.try_to_date(s, "M/d/yyyy"))
+        F.when(iso != "", iso.try_cast(T.DateType()))
+        .when(us != "", us_as_iso.try_cast(T.DateType()))
         .otherwise(F.lit(None).cast(T.DateType()))
     )
 

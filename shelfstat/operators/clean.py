@@ -59,6 +59,18 @@ def parse_sales_rows(df: DataFrame, cols: SalesColumns = SalesColumns()) -> Data
     )
 
 
+def observed_weeks(df: DataFrame, cols: SalesColumns = SalesColumns()) -> DataFrame:
+    """Typed weeks of a raw feed's distinct week-end values (``week``).
+
+    The same set of weeks as the typed rows have (with null for bad values,
+    and repeats where two texts denote one date), found by typing only the
+    distinct raw values after a partial aggregate on the raw column.
+    """
+    field = df.schema[cols.source_week]
+    values = df.select(F.col(f"`{cols.source_week}`")).distinct()
+    return values.select(clean_week(F.col(f"`{cols.source_week}`"), field.dataType).alias(cols.week))
+
+
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """One copy of each full row; nulls compare equal."""
     return df.dropDuplicates()

@@ -44,7 +44,9 @@ SEASONALITY_PRIOR = 10.0
 LEVEL_PRIOR = 5.0
 SIGMA_PRIOR = 0.5
 SIGMA_FLOOR = 1e-3
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 100
+# Stop when no fitted value (in units of the series' largest |y|) moves more.
+TOLERANCE = 1e-8
 
 # Parameter array layout (0-based):
 #   0 y_scale, 1 start (days since 1970-01-01), 2 span_days, 3 k, 4 m,
@@ -141,10 +143,11 @@ def fit_one(days: np.ndarray, y: np.ndarray, yearly: bool = True, weekly: bool =
         precision = base_precision.copy()
         precision[cp_slice] = 1.0 / (CHANGEPOINT_PRIOR * np.maximum(np.abs(b[cp_slice]), 1e-10))
         b_new = _solve(gram + sigma2 * np.diag(precision), xty)
-        resid = ys - X @ b_new
+        fitted = X @ b_new
+        resid = ys - fitted
         rss = float(resid @ resid)
         sigma2 = max((math.sqrt(n * n + 16.0 * rss) - n) / 8.0, SIGMA_FLOOR**2)
-        done = np.max(np.abs(b_new - b)) < 1e-10
+        done = np.max(np.abs(X @ (b_new - b))) < TOLERANCE
         b = b_new
         if done:
             break
@@ -162,6 +165,27 @@ def fit_one(days: np.ndarray, y: np.ndarray, yearly: bool = True, weekly: bool =
     return out.tolist()
 
 
+def predict_one(params: list[float] | np.ndarray, days: np.ndarray) -> dict[str, np.ndarray]:
+    """trend, weekly, yearly, yhat of one fitted series at ``days``.
+
+    The same arithmetic as ``components``; a switched-off seasonality is NaN
+    (null) and left out of yhat.
+    """
+    p = np.asarray(params, dtype=float)
+    days = days.astype(float)
+    t = (days - p[1]) / p[2]
+    trend = p[4] + p[3] * t
+    trend = trend + np.maximum(t[:, None] - p[CP_AT:DELTA_AT][None, :], 0.0) @ p[DELTA_AT:YEARLY_AT]
+    yearly = _fourier(days, YEARLY_PERIOD, YEARLY_ORDER) @ p[YEARLY_AT:WEEKLY_AT]
+    weekly = _fourier(days, WEEKLY_PERIOD, WEEKLY_ORDER) @ p[WEEKLY_AT:PARAMS_LEN]
+    scale = p[0]
+    out = {"trend": scale * trend}
+    out["weekly"] = scale * weekly if p[7] > 0 else np.full(len(days), np.nan)
+    out["yearly"] = scale * yearly if p[6] > 0 else np.full(len(days), np.nan)
+    out["yhat"] = out["trend"] + np.nan_to_num(out["weekly"]) + np.nan_to_num(out["yearly"])
+    return out
+
+
 def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     try:
         return np.linalg.solve(a, b)
@@ -169,10 +193,14 @@ def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(a, b, rcond=None)[0]
 
 
+def _days(ds: pd.Series) -> np.ndarray:
+    stamps = pd.to_datetime(ds)
+    return ((stamps - pd.Timestamp("1970-01-01")) // pd.Timedelta(days=1)).to_numpy(dtype=np.int64)
+
+
 def _fit_group(pdf: pd.DataFrame, yearly: bool, weekly: bool) -> pd.DataFrame:
     pdf = pdf.sort_values("ds")
-    ds = pd.to_datetime(pdf["ds"])
-    days = ((ds - pd.Timestamp("1970-01-01")) // pd.Timedelta(days=1)).to_numpy(dtype=np.int64)
+    days = _days(pdf["ds"])
     y = pdf["y"].to_numpy(dtype=float)
     n = len(pdf)
     if n >= 2:
@@ -246,6 +274,80 @@ def components(rows: DataFrame, fits: DataFrame, keep: list[str]) -> DataFrame:
     return scaled.withColumn("yhat", F.when(F.col("trend").isNotNull(), yhat).otherwise(null))
 
 
+FORECAST_SCHEMA = T.StructType(
+    [
+        T.StructField("ID", T.StringType()),
+        T.StructField("ds", T.DateType()),
+        T.StructField("Index", T.LongType()),
+        T.StructField("observed", T.BooleanType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("trend", T.DoubleType()),
+        T.StructField("weekly", T.DoubleType()),
+        T.StructField("yearly", T.DoubleType()),
+        T.StructField("yhat", T.DoubleType()),
+    ]
+)
+
+
+def _forecast_group(
+    pdf: pd.DataFrame, horizon_days: int, yearly: bool, weekly: bool, reporting_weekdays_only: bool
+) -> pd.DataFrame:
+    """Fit one series and evaluate it on its dates plus the daily horizon."""
+    pdf = pdf.sort_values("ds")
+    days = _days(pdf["ds"])
+    n = len(pdf)
+    future = np.arange(days[-1] + 1, days[-1] + 1 + horizon_days, dtype=np.int64) if horizon_days > 0 else np.zeros(0, dtype=np.int64)
+    all_days = np.concatenate([days, future])
+    out = pd.DataFrame(
+        {
+            "ID": pdf["ID"].iloc[0],
+            "ds": (pd.Timestamp("1970-01-01") + pd.to_timedelta(all_days, unit="D")).date,
+            "Index": np.arange(len(all_days), dtype=np.int64),
+            "observed": np.arange(len(all_days)) < n,
+            "y": np.concatenate([pdf["y"].to_numpy(dtype=float), np.full(len(future), np.nan)]),
+        }
+    )
+    if n >= 2:
+        comp = predict_one(fit_one(days, pdf["y"].to_numpy(dtype=float), yearly, weekly), all_days)
+        for name in COMPONENTS:
+            out[name] = comp[name]
+    else:
+        for name in COMPONENTS:
+            out[name] = np.nan
+    if reporting_weekdays_only:
+        # Days since 1970-01-01 modulo 7 identify the weekday.
+        reported = np.isin(all_days % 7, np.unique(days % 7))
+        out = out[(~out["observed"]) & reported]
+    return out
+
+
+def fit_and_forecast(
+    series: DataFrame,
+    horizon_days: int = 365,
+    yearly: bool = True,
+    weekly: bool = True,
+    partitions: int | None = None,
+    reporting_weekdays_only: bool = False,
+) -> DataFrame:
+    """Fit every series and evaluate it on observed and future dates.
+
+    One grouped pass: each task fits a series and evaluates the fit on its
+    n observed dates and the ``horizon_days`` days after its last one, so the
+    output needs no join back to a parameter table. Columns: ID, ds, Index,
+    observed, y (null on future dates) and the four components. With
+    ``reporting_weekdays_only`` only future dates are kept, and only those on
+    a weekday the series reports on: a Sunday series keeps its 52 Sundays, a
+    daily one every day (Index stays that of the daily grid).
+    """
+    spark = series.sparkSession
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    clean = series.where(F.col("ds").isNotNull() & F.col("y").isNotNull() & F.col("ID").isNotNull())
+    return clean.repartition(partitions, "ID").groupBy("ID").applyInPandas(
+        lambda pdf: _forecast_group(pdf, horizon_days, yearly, weekly, reporting_weekdays_only), schema=FORECAST_SCHEMA
+    )
+
+
 def forecast_dates(series: DataFrame, horizon_days: int = 365) -> DataFrame:
     """Observed dates plus ``horizon_days`` daily dates after each ID's last.
 
@@ -273,16 +375,22 @@ def forecast_all(
     fits: DataFrame | None = None,
     with_observed: bool = False,
 ) -> DataFrame:
-    """Components and yhat on every observed and future date of every series."""
-    fits = fits if fits is not None else fit_series(series, yearly, weekly)
-    dates = forecast_dates(series, horizon_days)
+    """Components and yhat on every observed and future date of every series.
+
+    Without ``fits`` the series are fitted and evaluated in one grouped pass;
+    with a parameter table the dates are scored by ``components``.
+    """
     keep = ["ID", "ds", "Index"] + (["observed"] if with_observed else [])
+    if fits is None:
+        return fit_and_forecast(series, horizon_days, yearly, weekly).select(*keep, *COMPONENTS[:3], "yhat")
+    dates = forecast_dates(series, horizon_days)
     return components(dates, fits, keep)
 
 
 def actuals_with_fit(series: DataFrame, fits: DataFrame | None = None, yearly: bool = True, weekly: bool = True) -> DataFrame:
     """Each observed (ID, ds, y) with the fitted components; no future rows."""
-    fits = fits if fits is not None else fit_series(series, yearly, weekly)
+    if fits is None:
+        return fit_and_forecast(series, 0, yearly, weekly).select("ID", "ds", "y", *COMPONENTS)
     return components(series, fits, ["ID", "ds", "y"])
 
 
@@ -290,15 +398,3 @@ def series_index(series: DataFrame) -> DataFrame:
     """Zero-based position of every observed date within its series."""
     index = F.row_number().over(Window.partitionBy("ID").orderBy("ds")) - 1
     return series.select("ID", "ds", "y", index.cast(T.LongType()).alias("Index"))
-
-
-def weekly_horizon(forecast: DataFrame, fits: DataFrame) -> DataFrame:
-    """Future rows on the weekday of each series' last observed date.
-
-    ``forecast`` is ``forecast_all(..., with_observed=True)``. A weekly series
-    keeps one row a week, a daily one every day; days are never summed.
-    """
-    last = fits.select("ID", F.dayofweek("last_ds").alias("_dow"))
-    future = forecast.where(~F.col("observed")).drop("observed")
-    joined = future.join(last, on="ID", how="inner")
-    return joined.where(F.dayofweek("ds") == F.col("_dow")).drop("_dow")

@@ -29,10 +29,17 @@ def period_lookup(df: DataFrame, settings: ReportSettings = ReportSettings()) ->
     week = settings.columns.week
     p = settings.period_weeks
     current, prior = settings.periods
-    newest = distinct_weeks(df, week).orderBy(F.col(week).desc()).limit(2 * p)
+    # Nulls sort last, so the newest 2p + 1 values hold every week needed.
+    # The null filter stays above the limit: below it, the optimizer would
+    # push it under the distinct and type every row instead of every value.
+    newest = (
+        df.select(week).distinct().orderBy(F.col(week).desc_nulls_last()).limit(2 * p + 1)
+        .where(F.col(week).isNotNull())
+    )
     rank = F.row_number().over(Window.orderBy(F.col(week).desc()))
-    return newest.select(
-        week, F.when(rank <= p, F.lit(current)).otherwise(F.lit(prior)).alias(settings.columns.period)
+    ranked = newest.select(week, rank.alias("_rank")).where(F.col("_rank") <= 2 * p)
+    return ranked.select(
+        week, F.when(F.col("_rank") <= p, F.lit(current)).otherwise(F.lit(prior)).alias(settings.columns.period)
     )
 
 

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from shelfstat.config import ReportSettings
 from shelfstat.operators import aggregates as agg
 from shelfstat.operators import forecast, growth, periods, quality
-from shelfstat.operators.clean import drop_exact_duplicates, parse_sales_rows, require_columns
+from shelfstat.operators.clean import drop_exact_duplicates, observed_weeks, parse_sales_rows, require_columns
 from shelfstat.session import job_dir
+from shelfstat.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 DEFAULT = ReportSettings()
@@ -112,7 +113,8 @@ def sales_qa_report(raw: DataFrame, out_dir: str, settings: ReportSettings = DEF
     require_columns(raw, cols.required())
     has_year = cols.year in raw.columns
     parsed = parse_sales_rows(raw, cols)
-    labelled = periods.label_periods(drop_exact_duplicates(parsed), settings, weeks_from=parsed).checkpoint()
+    weeks = observed_weeks(raw, cols)
+    labelled = periods.label_periods(drop_exact_duplicates(parsed), settings, weeks_from=weeks).checkpoint()
     detail = periods.sales_detail(periods.included_rows(labelled, settings), settings)
     write_table(detail, os.path.join(out_dir, TABLES.detail), _detail_order(settings))
     grain = quality.quality_grain(periods.ensure_year(labelled, settings), settings).checkpoint()
@@ -132,7 +134,8 @@ def analytical_report(raw: DataFrame, out_dir: str, settings: ReportSettings = D
     """
     cols = settings.columns
     require_columns(raw, cols.required())
-    included = periods.label_included(parse_sales_rows(raw, cols), settings).checkpoint()
+    weeks = observed_weeks(raw, cols)
+    included = periods.label_included(parse_sales_rows(raw, cols), settings, weeks_from=weeks).checkpoint()
     detail = periods.sales_detail(included, settings)
     write_table(detail, os.path.join(out_dir, TABLES.business_detail), _detail_order(settings))
     grain = quality.quality_grain(periods.ensure_year(included, settings), settings).checkpoint()
@@ -144,7 +147,8 @@ def franchise_forecast_input(raw: DataFrame, settings: ReportSettings = DEFAULT)
     """Weekly included units per product line: (week, franchise, Sum_Units)."""
     cols = settings.columns
     require_columns(raw, cols.required())
-    included = periods.label_included(parse_sales_rows(raw, cols), settings)
+    weeks = observed_weeks(raw, cols)
+    included = periods.label_included(parse_sales_rows(raw, cols), settings, weeks_from=weeks)
     return agg.forecast_input(agg.average_price(included, settings), settings)
 
 
@@ -201,7 +205,7 @@ RAW_TABLE = "sell_through_raw"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(data_dir, f"{RAW_TABLE}.parquet"))
+    return read_table(spark, data_dir, RAW_TABLE)
 
 
 def run_sales_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:

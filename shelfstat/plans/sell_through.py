@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from shelfstat.config import ReportSettings
 from shelfstat.operators import aggregates as agg
 from shelfstat.operators import growth, periods, quality
-from shelfstat.operators.clean import clean_sell_through, duplicate_count, drop_exact_duplicates, parse_sales_rows
+from shelfstat.operators.clean import (
+    clean_sell_through,
+    drop_exact_duplicates,
+    duplicate_count,
+    observed_weeks,
+    parse_sales_rows,
+)
 from shelfstat.sources.tables import read_table
 
 RAW_TABLE = "sell_through_raw"
@@ -34,13 +40,15 @@ def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def included_sales(raw: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Cleaned included rows with their period label."""
-    return periods.label_included(parse_sales_rows(raw, settings.columns), settings)
+    weeks = observed_weeks(raw, settings.columns)
+    return periods.label_included(parse_sales_rows(raw, settings.columns), settings, weeks_from=weeks)
 
 
 def labelled_sales(raw: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Every cleaned row with its period label and Include flag."""
     parsed = parse_sales_rows(raw, settings.columns)
-    return periods.label_periods(drop_exact_duplicates(parsed), settings, weeks_from=parsed)
+    weeks = observed_weeks(raw, settings.columns)
+    return periods.label_periods(drop_exact_duplicates(parsed), settings, weeks_from=weeks)
 
 
 def sales_grain(raw: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
@@ -67,7 +75,7 @@ def run_parse_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_distinct_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct observed weeks; the same set before and after de-duplication."""
-    return periods.distinct_weeks(parse_sales_rows(raw_rows(spark, data_dir)))
+    return periods.distinct_weeks(observed_weeks(raw_rows(spark, data_dir)))
 
 
 def run_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +184,7 @@ def combined_included(raw: DataFrame, typed: DataFrame, settings: ReportSettings
     cols = settings.columns
     raw_parsed = parse_sales_rows(raw, cols)
     typed_parsed = parse_sales_rows(typed, cols)
-    weeks = raw_parsed.select(cols.week).unionByName(typed_parsed.select(cols.week))
+    weeks = observed_weeks(raw, cols).unionByName(observed_weeks(typed, cols))
     keep = [*COMBINED_COLUMNS, cols.period, cols.include]
     raw_inc = periods.label_included(raw_parsed, settings, weeks_from=weeks).select(*[F.col(f"`{c}`") for c in keep])
     typed_inc = periods.label_included(typed_parsed, settings, weeks_from=weeks).select(*[F.col(f"`{c}`") for c in keep])

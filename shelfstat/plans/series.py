@@ -16,7 +16,7 @@ HORIZON_DAYS = 365
 
 
 def series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SERIES_TABLE).select("ID", "ds", "y")
+    return read_table(spark, data_dir, SERIES_TABLE, spread=False).select("ID", "ds", "y")
 
 
 def run_fit_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,6 @@ def run_series_fit_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_weekly_forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next year's forecast on each series' own reporting weekday."""
-    series = series_rows(spark, data_dir)
-    fits = forecast.fit_series(series)
-    full = forecast.forecast_all(series, HORIZON_DAYS, fits=fits, with_observed=True)
-    return forecast.weekly_horizon(full, fits)
+    """Next year's forecast on each series' own reporting weekdays."""
+    out = forecast.fit_and_forecast(series_rows(spark, data_dir), HORIZON_DAYS, reporting_weekdays_only=True)
+    return out.select("ID", "ds", "Index", *forecast.COMPONENTS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.config import ReportSettings
 from shelfstat.operators import periods, quality
-from shelfstat.operators.clean import drop_exact_duplicates, parse_sales_rows
+from shelfstat.operators.clean import drop_exact_duplicates, observed_weeks, parse_sales_rows
 from shelfstat.plans import reports
 from shelfstat.session import job_dir
 from shelfstat.sources import workbooks as wb
@@ -72,7 +72,7 @@ def run_workbook_analytical_report(spark: SparkSession, data_dir: str) -> DataFr
 
 def _labelled(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_sales_rows(sales, DEFAULT.columns)
-    labelled = periods.label_periods(drop_exact_duplicates(parsed), DEFAULT, weeks_from=parsed)
+    labelled = periods.label_periods(drop_exact_duplicates(parsed), DEFAULT, weeks_from=observed_weeks(sales, DEFAULT.columns))
     return parsed, labelled
 
 
