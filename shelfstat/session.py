@@ -12,20 +12,21 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from the session's ``spark.checkpoint.dir``.
 
-    On a local master without that setting, a fresh folder is made and set as
-    the session's checkpoint folder. On a cluster the setting is required:
+    Without that setting, the SparkContext's checkpoint folder is used; on a
+    local master without either, a fresh folder is made and set as the
+    context's checkpoint folder. On a cluster the setting is required:
     a folder local to one machine would not survive losing it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    made = tempfile.mkdtemp(prefix="shelfstat-")
-    spark.conf.set("spark.checkpoint.dir", made)
-    spark.sparkContext.setCheckpointDir(made)
-    return made
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfstat-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
