@@ -12,7 +12,7 @@ from shelfstat.config import ReportSettings
 from shelfstat.operators import periods, quality
 from shelfstat.operators.clean import drop_exact_duplicates, observed_weeks, parse_sales_rows
 from shelfstat.plans import reports
-from shelfstat.session import job_dir
+from shelfstat.session import run_dir, stage
 from shelfstat.sources import workbooks as wb
 from shelfstat.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def record_errors(decoded: DataFrame, out_dir: str) -> DataFrame:
 
 def ingest_workbooks(files: DataFrame, out_dir: str, sheet: str = wb.DEFAULT_SHEET) -> DataFrame:
     """Decode every file once; write its sheet rows and the file errors."""
-    decoded = wb.decode_workbooks(files, sheet).checkpoint()
+    decoded = stage(wb.decode_workbooks(files, sheet), "decoded")
     record_errors(decoded, out_dir)
     rows_path = os.path.join(out_dir, ROWS_TABLE)
     reports.write_table(wb.sheet_rows(decoded), rows_path, [F.col("path"), F.col("row")])
@@ -53,7 +53,7 @@ def workbook_sales(files: DataFrame, out_dir: str, sheet: str = wb.DEFAULT_SHEET
 
 def run_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sheet rows of every workbook file as text, one row per sheet row."""
-    return ingest_workbooks(workbook_files(spark, data_dir), job_dir(spark, "workbook_ingest", data_dir))
+    return ingest_workbooks(workbook_files(spark, data_dir), run_dir(spark, "workbook_ingest", data_dir))
 
 
 def run_workbook_missing_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def run_workbook_missing_sheets(spark: SparkSession, data_dir: str) -> DataFrame
 def run_workbook_analytical_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbook files to the four business-report tables; returns the
     year-over-year table."""
-    out = job_dir(spark, "workbook_analytical_report", data_dir)
+    out = run_dir(spark, "workbook_analytical_report", data_dir)
     sales = workbook_sales(workbook_files(spark, data_dir), out)
     return reports.analytical_report(sales, out)
 
@@ -78,13 +78,13 @@ def _labelled(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def run_workbook_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine data-quality lines over all workbook rows together."""
-    out = job_dir(spark, "workbook_quality", data_dir)
+    out = run_dir(spark, "workbook_quality", data_dir)
     parsed, labelled = _labelled(workbook_sales(workbook_files(spark, data_dir), out))
     return quality.quality_summary(quality.quality_grain(labelled, DEFAULT), parsed, DEFAULT)
 
 
 def run_workbook_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of the key columns over all workbook rows."""
-    out = job_dir(spark, "workbook_quality", data_dir)
+    out = run_dir(spark, "workbook_quality", data_dir)
     _, labelled = _labelled(workbook_sales(workbook_files(spark, data_dir), out))
     return quality.null_profile(quality.quality_grain(labelled, DEFAULT), DEFAULT)

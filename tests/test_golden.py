@@ -136,8 +136,11 @@ def test_qa_report_writes_every_table(spark, scratch):
     assert sorted(nulls) == sorted(golden.NULLS)
     table = {r["Franchise"]: tuple(r[1:]) for r in spark.read.parquet(os.path.join(scratch, "Analytical_Table")).collect()}
     assert table == golden.ANALYTICAL
-    # A rerun replaces every table with the same contents.
-    reports.sales_qa_report(raw, scratch, SETTINGS)
+    # A rerun into the same folder is refused unless the caller asks to
+    # replace; a replacing rerun leaves the same contents.
+    with pytest.raises(Exception, match="already exists"):
+        reports.sales_qa_report(raw, scratch, SETTINGS)
+    reports.sales_qa_report(raw, scratch, SETTINGS, mode="overwrite")
     assert spark.read.parquet(os.path.join(scratch, "TTM_LY_Only")).count() == 8
     assert {r["Franchise"]: tuple(r[1:]) for r in spark.read.parquet(os.path.join(scratch, "Analytical_Table")).collect()} == golden.ANALYTICAL
 
