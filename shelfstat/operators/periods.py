@@ -109,9 +109,14 @@ def label_included(
     the reported weeks.
     """
     cols = settings.columns
-    lookup = period_lookup(weeks_from if weeks_from is not None else parsed, settings)
-    inner = parsed.join(F.broadcast(lookup), on=cols.week, how="inner")
-    ordered = inner.select(*[F.col(f"`{c}`") for c in parsed.columns], F.col(f"`{cols.period}`"))
+    lookup = period_lookup(weeks_from if weeks_from is not None else parsed, settings).withColumnRenamed(
+        cols.week, "_week"
+    )
+    # The lookup holds no null week, so a null-safe key matches the same
+    # rows as a plain one; it keeps the optimizer from inferring a not-null
+    # filter on the typed week and evaluating the date typing a second time.
+    inner = parsed.join(F.broadcast(lookup), F.col(f"`{cols.week}`").eqNullSafe(F.col("_week")), "inner")
+    ordered = inner.select(*[parsed[f"`{c}`"] for c in parsed.columns], F.col(f"`{cols.period}`"))
     return ordered.dropDuplicates().withColumn(cols.include, F.lit("Include"))
 
 
