@@ -88,3 +88,16 @@ def run_workbook_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "workbook_quality", data_dir)
     _, labelled = _labelled(workbook_sales(workbook_files(spark, data_dir), out))
     return quality.null_profile(quality.quality_grain(labelled, DEFAULT), DEFAULT)
+
+
+def run_workbook_sales_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook files to the eleven QA tables; returns the data-quality lines."""
+    out = run_dir(spark, "workbook_sales_qa_report", data_dir)
+    return reports.sales_qa_report(workbook_sales(workbook_files(spark, data_dir), out), out)
+
+
+def run_workbook_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook files to the model input and the actuals with fitted
+    components of every product line's weekly units."""
+    out = run_dir(spark, "workbook_forecast_report", data_dir)
+    return reports.forecast_report(workbook_sales(workbook_files(spark, data_dir), out), out)

@@ -99,3 +99,27 @@ def test_serials():
     assert wb.normalize_header("ST_Retail_$") == "st_retail_usd"
     assert wb.normalize_header("Week End") == "week_end"
     assert dt.date(2024, 1, 7).isoformat() == "2024-01-07"
+
+
+def test_workbook_reports(spark, scratch):
+    from shelfstat.plans import reports
+
+    frame = files_frame(spark, golden_files())
+    qa_dir, model_dir = f"{scratch}/qa", f"{scratch}/model"
+    lines = reports.sales_qa_report(jobs.workbook_sales(frame, qa_dir), qa_dir, SETTINGS).collect()
+    want = [(m.replace("ST_Units", "st_units").replace("ST_Retail_$", "st_retail_usd"), v) for m, v in golden.QUALITY]
+    assert [tuple(r) for r in lines] == want
+    table = spark.read.parquet(f"{qa_dir}/{reports.TABLES.analytical}")
+    assert {r["franchise"]: tuple(r[1:]) for r in table.collect()} == golden.ANALYTICAL
+
+    sales = jobs.workbook_sales(frame, model_dir)
+    fitted = reports.forecast_report(sales, model_dir, SETTINGS)
+    inputs = spark.read.parquet(f"{model_dir}/{reports.TABLES.forecast_input}")
+    assert fitted.columns == ["ID", "ds", "y", "trend", "weekly", "yearly", "yhat"]
+    want_rows = sorted((r["franchise"], r["week"], r["Sum_Units"]) for r in inputs.collect())
+    assert sorted((r["ID"], r["ds"], r["y"]) for r in fitted.collect()) == want_rows
+    points = {}
+    for franchise, _, _ in want_rows:
+        points[franchise] = points.get(franchise, 0) + 1
+    # A series of one point is not fitted; its components stay null.
+    assert all((r["yhat"] is not None) == (points[r["ID"]] >= 2) for r in fitted.collect())
