@@ -4,7 +4,10 @@ State stays in Spark's state store, partitioned by key across executors:
 
 - de-duplication is a streaming ``dropDuplicates`` over the whole typed row,
   so a copy arriving in any later batch is dropped, and each distinct row is
-  appended once (the file sink's log makes the append exactly-once);
+  appended once (the file sink's log makes the append exactly-once); its
+  state holds every distinct row unless the jobs get ``late_after``, which
+  puts a watermark on the week end and forgets weeks older than it (use the
+  RocksDB state store provider for large exact state);
 - running totals are a streaming aggregation on (week, product line), whose
   state is bounded by weeks x product lines, not by rows;
 - periods shift with every new week, so the year-over-year table and the
@@ -46,9 +49,22 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
-def clean_stream(stream: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
-    """Typed rows, each distinct row once across all batches."""
-    return parse_sales_rows(stream, settings.columns).dropDuplicates()
+def clean_stream(stream: DataFrame, settings: ReportSettings = DEFAULT, late_after: str | None = None) -> DataFrame:
+    """Typed rows, each distinct row once across all batches.
+
+    By default the de-duplication state remembers every distinct row, so the
+    result is exact whatever the arrival order, and the state grows with the
+    distinct rows. ``late_after`` (a delay such as ``"8 weeks"``) bounds it:
+    a watermark trails the newest week seen by that delay; the batch after
+    it passes a week still catches copies of that week's rows and then
+    forgets them, and rows of that week arriving in later batches are
+    dropped as late. Rows without a valid week keep their state.
+    """
+    parsed = parse_sales_rows(stream, settings.columns)
+    if late_after is None:
+        return parsed.dropDuplicates()
+    at = F.col(settings.columns.week).cast(T.TimestampType())
+    return parsed.withColumn("_week_at", at).withWatermark("_week_at", late_after).dropDuplicates().drop("_week_at")
 
 
 def weekly_grain_stream(clean: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
@@ -77,19 +93,23 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def stream_clean_rows(stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+def stream_clean_rows(
+    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, late_after: str | None = None
+) -> DataFrame:
     """Append every new distinct cleaned row to ``<out_dir>/clean``."""
     path = os.path.join(out_dir, "clean")
-    writer = clean_stream(stream, settings).writeStream.format("parquet").outputMode("append")
+    writer = clean_stream(stream, settings, late_after).writeStream.format("parquet").outputMode("append")
     _run(writer, os.path.join(out_dir, "_checkpoint_clean"), path)
     return stream.sparkSession.read.parquet(path)
 
 
-def stream_weekly_totals(stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+def stream_weekly_totals(
+    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, late_after: str | None = None
+) -> DataFrame:
     """Running Units and Sales per (week, line), replaced after each batch."""
     cols = settings.columns
     path = os.path.join(out_dir, "weekly_totals")
-    clean = clean_stream(stream, settings).where(F.col(cols.week).isNotNull() & F.col(cols.franchise).isNotNull())
+    clean = clean_stream(stream, settings, late_after).where(F.col(cols.week).isNotNull() & F.col(cols.franchise).isNotNull())
     totals = clean.groupBy(cols.week, cols.franchise).agg(
         exact_sum(cols.units).alias("Units"), exact_sum(cols.sales).alias("Sales")
     )
@@ -108,10 +128,12 @@ def analytical_from_grain(grain: DataFrame, settings: ReportSettings = DEFAULT)
     return growth.analytical_table(periods.included_rows(labelled, settings), settings)
 
 
-def stream_analytical_table(stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+def stream_analytical_table(
+    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, late_after: str | None = None
+) -> DataFrame:
     """Keep the year-over-year table current; republished after each batch."""
     path = os.path.join(out_dir, "analytical_table")
-    grain = weekly_grain_stream(clean_stream(stream, settings), settings)
+    grain = weekly_grain_stream(clean_stream(stream, settings, late_after), settings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _overwrite(analytical_from_grain(batch, settings), path)
@@ -126,7 +148,9 @@ def quality_from_grain(grain: DataFrame, raw_count: F.Column, settings: ReportSe
     return quality.quality_summary(labelled, raw_count, settings)
 
 
-def stream_quality_summary(stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+def stream_quality_summary(
+    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, late_after: str | None = None
+) -> DataFrame:
     """Keep the nine data-quality lines current.
 
     Two queries share the source: a running count of all arriving rows
@@ -152,7 +176,7 @@ def stream_quality_summary(stream: DataFrame, out_dir: str, settings: ReportSett
         _overwrite(quality_from_grain(spark.read.parquet(grain_path), arrived_rows(), settings), lines_path)
 
     _run(arrived.writeStream.outputMode("complete").foreachBatch(keep_count), os.path.join(out_dir, "_checkpoint_count"))
-    grain = weekly_grain_stream(clean_stream(stream, settings), settings)
+    grain = weekly_grain_stream(clean_stream(stream, settings, late_after), settings)
     _run(grain.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(out_dir, "_checkpoint_grain"))
     _overwrite(quality_from_grain(spark.read.parquet(grain_path), arrived_rows(), settings), lines_path + "_final")
     return spark.read.parquet(lines_path + "_final")
