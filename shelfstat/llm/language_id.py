@@ -10,7 +10,6 @@ language better than another, so it can be rejected.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +22,8 @@ from pyspark.sql import Window as W
 from shelfstat.sources.tables import table_path
 
 UNKNOWN = "und"
-#: Labelled documents per language that are read for its words, and the characters read of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 300, 4000
+#: Labelled documents per language that are read for its words.
+SAMPLE_DOCS = 300
 #: Words in each dictionary.
 DICTIONARY_WORDS = 1500
 #: A text is rejected when its best score is below this; equal sizes score 1/2 or less.
@@ -33,6 +32,7 @@ LEAST_SCORE = 0.6
 CHUNK = 1000
 LEVEL = 5
 #: Keeps lower-case letters and all characters beyond ASCII.
+_NO_LETTERS = r"[\x00-\x60\x7B-\x7F]+"
 _LETTERS = bytes(c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
 
 
@@ -40,27 +40,31 @@ def letters_of(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_LETTERS).split())
 
 
-def language_samples(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> dict[str, list[str]]:
-    """Sample texts per label: the ``sample_docs`` texts with the lowest hashes of each label.
+def language_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS, words: int = DICTIONARY_WORDS) -> dict[str, list[str]]:
+    """The words that most texts of each label hold, the commonest first.
 
-    Rows without a label or without a letter in the text are not used. A first
-    pass counts the labels, so that only a few times ``sample_docs`` rows per
-    label are ranked.
+    They come from the ``sample_docs`` whole texts with the lowest hashes of
+    each label; rows without a label or without a letter in the text are not
+    used. A first pass counts the labels, so that only a few times
+    ``sample_docs`` rows per label are ranked.
     """
-    rows = docs.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
+    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     counts = rows.groupBy("lang").agg((F.lit(4.0 * sample_docs * (1 << 30)) / F.count("*")).alias("below"))
     few = rows.withColumn("place", place).join(counts, "lang").where("place < below")
-    ranked = few.withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy("place", "text"))).where(F.col("rank") <= sample_docs)
-    return {r["lang"]: r["texts"] for r in ranked.groupBy("lang").agg(F.sort_array(F.collect_list("text")).alias("texts")).collect()}
+    held = F.array_distinct(F.split(F.lower("text"), _NO_LETTERS))
+    ranked = few.select("lang", "place", held.alias("words")).withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy("place", "words")))
+    found = ranked.where(F.col("rank") <= sample_docs).select("lang", F.explode("words").alias("word")).where("word <> ''").groupBy("lang", "word").count()
+    common = found.withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy(F.desc("count"), "word"))).where(F.col("rank") <= words)
+    chosen: dict[str, list[str]] = {}
+    for row in common.orderBy("lang", "rank").select("lang", "word").collect():
+        chosen.setdefault(row["lang"], []).append(row["word"])
+    return chosen
 
 
-def raw_dictionary(texts: list[str], words: int = DICTIONARY_WORDS) -> bytes:
-    """The words that most texts hold, the commonest last: matches near the end cost fewest bytes."""
-    held = Counter(word for text in texts for word in sorted(set(letters_of(text).split())))
-    return b" " + b" ".join(word for word, _ in reversed(held.most_common(words))) + b" "
+def raw_dictionary(words: list[str]) -> bytes:
+    """The words with the commonest last: matches near the end cost fewest bytes."""
+    return " ".join(["", *reversed(words), ""]).encode()
 
 
 class CompressionClassifier:
@@ -87,17 +91,17 @@ class CompressionClassifier:
         return self.languages[best], float(1 / np.exp2(np.maximum(sizes[best] - sizes, -60.0)).sum())
 
 
-def predict_language(docs: DataFrame, samples: dict[str, list[str]], text_col: str = "text") -> DataFrame:
+def predict_language(docs: DataFrame, words: dict[str, list[str]], text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected`` added.
 
     Null texts and texts without a letter are ``und`` with score 0 and
-    rejected, as are all texts if no labelled sample is given. Whole texts are
+    rejected, as are all texts if no words are given. Whole texts are
     compressed. A column of ``docs`` with one of the new names is replaced;
     repeated rows are judged alike, and an empty table gives an empty result.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
     place = docs.columns.index(text_col)
-    model = docs.sparkSession.sparkContext.broadcast({lang: raw_dictionary(texts) for lang, texts in samples.items()})
+    model = docs.sparkSession.sparkContext.broadcast({lang: raw_dictionary(common) for lang, common in words.items()})
     fields = ", ".join(["lang_pred string", "score double", "rejected boolean"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +121,9 @@ def predict_language(docs: DataFrame, samples: dict[str, list[str]], text_col: s
 
 def in_known_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose text clearly fits one of the languages it was labelled with."""
-    samples = language_samples(docs, text_col, lang_col)
+    words = language_words(docs, text_col, lang_col)
     place = docs.columns.index(text_col)
-    model = docs.sparkSession.sparkContext.broadcast({lang: raw_dictionary(texts) for lang, texts in samples.items()})
+    model = docs.sparkSession.sparkContext.broadcast({lang: raw_dictionary(common) for lang, common in words.items()})
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = CompressionClassifier(model.value)
@@ -138,6 +142,6 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "lang")
     held_out = fold_of("doc_id", 4) == 2
-    samples = language_samples(docs.where(~held_out))
-    found = predict_language(docs.select("doc_id", "text"), samples)
+    words = language_words(docs.where(~held_out))
+    found = predict_language(docs.select("doc_id", "text"), words)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
