@@ -11,6 +11,7 @@ remaining shingles allow enough overlap, and each such pair is counted once.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.llm.components import connected_components
-from shelfstat.llm.shingles import SHINGLE_WORDS, shingle_sets
+from shelfstat.llm.shingles import each_text, shingle_sets
 from shelfstat.session import stage
 from shelfstat.sources.tables import table_path
 
@@ -47,10 +48,10 @@ def shingle_ranks(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, waiting, held = np.zeros(SLOTS, np.uint32), [], 0
         for batch in batches:
-            for shingles in shingle_sets(batch["text"].to_pylist()):
+            for shingles in shingle_sets(each_text(batch["text"])):
                 waiting.append(_slots(shingles))
                 held += len(shingles)
-                if held > SLOTS:
+                if held > SLOTS // 4:
                     total += np.bincount(np.concatenate(waiting), minlength=SLOTS).astype(np.uint32)
                     waiting, held = [], 0
         if held:
@@ -62,19 +63,19 @@ def shingle_ranks(texts: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"].to_pylist()):
-                totals[piece] = totals.get(piece, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+                totals[piece] = totals.get(piece, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.uint64)
         for piece, counts in totals.items():
             yield _piece(piece, np.floor(4 * np.log2(counts + 1.0)).astype(np.uint8))
 
     form = "piece int, counts binary"
     ranks = np.zeros(SLOTS, np.uint8)
     for row in texts.mapInArrow(count, form).repartition("piece").mapInArrow(add, form).collect():
-        ranks[row["piece"] * _PIECE : (row["piece"] + 1) * _PIECE] = np.frombuffer(row["counts"], np.uint8)
+        ranks[row["piece"] * _PIECE : (row["piece"] + 1) * _PIECE] = np.frombuffer(zlib.decompress(row["counts"]), np.uint8)
     return ranks
 
 
 def _piece(piece: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "counts": pa.array([counts.tobytes()], pa.binary())})
+    return pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "counts": pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())})
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -96,7 +97,7 @@ def _prefixes(texts: DataFrame, similarity: int) -> DataFrame:
         table = ranks.value
         for batch in batches:
             sizes, digests, sketches, prefixes = [], [], [], []
-            for shingles in shingle_sets(batch["text"].to_pylist()):
+            for shingles in shingle_sets(each_text(batch["text"])):
                 size = len(shingles)
                 ordered = np.argsort(table[_slots(shingles)], kind="stable")
                 prefix = ordered[: size - (size * similarity + 99) // 100 + 1]
@@ -152,7 +153,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
             chosen = batch.filter(pa.array((filled.value[slots // 32] >> (slots % 32)) & 1 == 1))
             for start in range(0, chosen.num_rows, 1000):
                 part = chosen.slice(start, 1000)
-                sets = [s.tobytes() for s in shingle_sets(part["text"].to_pylist())]
+                sets = [s.tobytes() for s in shingle_sets(each_text(part["text"]))]
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], names=["id", "shingles"])
 
     id_type = texts.schema["id"].dataType.simpleString()
@@ -190,11 +191,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     usable = described.where("n_shingles > 0 and id is not null")
     copies = usable.groupBy("digest").agg(F.min("id").alias("first"))
     same = usable.join(copies, "digest").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    distinct = usable.join(copies.select(F.col("digest").alias("d"), F.col("first").alias("id")), "id").where("digest = d").drop("d", "digest")
+    firsts = copies.select(F.col("digest").alias("d"), F.col("first").alias("id"))
+    distinct = stage(usable.join(firsts, "id").where("digest = d").drop("d", "digest"), "distinct-sets")
 
-    entries = distinct.select("id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+    entries = distinct.select("id", F.posexplode("prefix").alias("place", "shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle")
-    sketches = distinct.select("id", *_SKETCH)
+    sketches = distinct.select("id", "n_shingles", *_SKETCH)
     met = stage(entries.join(shared, "shingle").join(sketches, "id").distinct(), "shared-prefixes")
 
     leaders = met.groupBy("shingle").agg(F.min(F.struct("place", "id", "n_shingles", *_SKETCH)).alias("first")).select("shingle", "first.*")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Bytes hashed at a time; longer texts are hashed alone.
@@ -62,7 +63,7 @@ def _shingled(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(mixed(total))
 
 
-def hashed_words(texts: list[bytes | None], fold: bytes = FOLD) -> Iterator[np.ndarray]:
+def hashed_words(texts: Iterable[bytes | None], fold: bytes = FOLD) -> Iterator[np.ndarray]:
     """The hashes of each text's words in turn; ``fold`` maps bytes to what they count as, a space parts words."""
     hasher = WordHasher()
     group: list[bytes] = []
@@ -83,7 +84,12 @@ def _words_of(group: list[bytes], hasher: WordHasher) -> Iterator[np.ndarray]:
     yield from np.split(words, np.searchsorted(starts, ends[:-1])) if group else ()
 
 
-def shingle_sets(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[bytes | None], size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Each text's set of ``size``-word shingles, sorted; shorter texts have one of all their words."""
     for words in hashed_words(texts):
         yield _shingled(words, size)
+
+
+def each_text(column: pa.Array) -> Iterator[bytes | None]:
+    """The texts of a column one at a time, so that a batch of long ones is not held twice."""
+    return map(pa.Scalar.as_py, column)

@@ -8,7 +8,7 @@ group, that neither word would make toxic alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.llm.language_id import fold_of
-from shelfstat.llm.shingles import hashed_words
+from shelfstat.llm.shingles import each_text, hashed_words
 from shelfstat.sources.tables import table_path
 
 #: Labelled documents that are read at most; those with the lowest hashes of their ids.
@@ -32,7 +32,7 @@ THRESHOLD = 0.7
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
 
 
-def terms_of(texts: list[bytes | None]) -> Iterator[np.ndarray]:
+def terms_of(texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
     """The distinct hashed words of each whole text."""
     for words in hashed_words(texts, _LETTERS):
         yield np.unique((words >> np.uint64(44)).astype(np.int32))
@@ -120,7 +120,7 @@ def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([t.tobytes() for t in terms_of(batch["text"].to_pylist())], pa.binary())
+            found = pa.array([t.tobytes() for t in terms_of(each_text(batch["text"]))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["toxic"].cast(pa.int32()), found], names=["toxic", "terms"])
 
     found = sorted((r["toxic"], bytes(r["terms"])) for r in rows.select("toxic", "text").mapInArrow(read, "toxic int, terms binary").collect())
@@ -138,7 +138,7 @@ def toxicity_scores(docs: DataFrame, model: FactorizationMachine, id_col: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(found) for found in terms_of(batch["text"].to_pylist())]
+            scores = [shared.value.score(found) for found in terms_of(each_text(batch["text"]))]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores, pa.float64())], names=["id", "score"])
 
     return rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, score double")
