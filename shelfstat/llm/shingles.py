@@ -92,4 +92,4 @@ def shingle_sets(texts: Iterable[bytes | None], size: int = SHINGLE_WORDS) -> It
 
 def each_text(column: pa.Array) -> Iterator[bytes | None]:
     """The texts of a column one at a time, so that a batch of long ones is not held twice."""
-    return map(pa.Scalar.as_py, column)
+    return (text.as_py() for text in column)
