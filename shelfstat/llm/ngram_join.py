@@ -26,9 +26,9 @@ from shelfstat.sources.tables import table_path
 
 #: Least similarity in percent.
 SIMILARITY = 80
-#: Slots of the table of shingle frequencies (4 MB), a power of two. It only sets the order of
+#: Slots of the table of shingle frequencies (8 MB), a power of two. It only sets the order of
 #: the shingles: with fewer slots for a corpus more pairs are looked at, and the links are the same.
-SLOTS = 1 << 22
+SLOTS = 1 << 23
 _PIECE = 1 << 16
 #: Bits of the filter that keeps texts without a partner out of the comparison.
 _FILTER_BITS = 1 << 22
@@ -51,7 +51,7 @@ def shingle_ranks(texts: DataFrame) -> np.ndarray:
             for shingles in shingle_sets(each_text(batch["text"])):
                 waiting.append(_slots(shingles))
                 held += len(shingles)
-                if held > SLOTS // 4:
+                if held > SLOTS // 8:
                     total += np.bincount(np.concatenate(waiting), minlength=SLOTS).astype(np.uint32)
                     waiting, held = [], 0
         if held:
@@ -197,7 +197,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     entries = distinct.select("id", F.posexplode("prefix").alias("place", "shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle")
     sketches = distinct.select("id", "n_shingles", *_SKETCH)
-    met = stage(entries.join(shared, "shingle").join(sketches, "id").distinct(), "shared-prefixes")
+    met = stage(entries.join(shared, "shingle").join(sketches, "id"), "shared-prefixes")
 
     leaders = met.groupBy("shingle").agg(F.min(F.struct("place", "id", "n_shingles", *_SKETCH)).alias("first")).select("shingle", "first.*")
     by_leader = met.alias("x").join(leaders.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") != F.col("y.id")) & _may_link("x", "y", similarity))
