@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 # Measures are summed as decimals with six places: the result is exact and
 # does not depend on how rows fall into partitions. Parsed measures are below
-# 1e22 in magnitude, so they fit 22 integer digits.
-SUM_TYPE = T.DecimalType(28, 6)
+# 1e22 in magnitude; 32 integer digits leave room for sums of ten billion.
+SUM_TYPE = T.DecimalType(38, 6)
 
 
 def total(c: Column | str) -> Column:

@@ -9,18 +9,18 @@ with a continuous piecewise-linear trend, up to 25 changepoints s_j spread
 over the first 80% of each series' points, yearly Fourier terms (period
 365.25 days, order 10) and weekly ones (period 7 days, order 3). Priors:
 k, m ~ N(0, 5^2), delta ~ Laplace(0, 0.05), Fourier weights ~ N(0, 10^2),
-noise sigma ~ half-N(0, 0.5^2). The fit is the posterior mode, found by
-iteratively reweighted ridge solves (the Laplace prior as a local quadratic)
-alternating with the closed-form noise update.
+noise sigma ~ half-N(0, 0.5^2). The fit is the posterior mode: the best
+weights for a given noise, found exactly, alternate with the closed-form noise
+update until no fitted value moves.
 
 Work split:
 - ``fit_series`` is one ``applyInPandas`` over series grouped by ID. A group
   holds one series' (ds, y) points; (ID, ds) is unique, so a group is bounded
   by the calendar days it spans, not by the data volume. It returns one
   parameter row per ID.
-- Prediction never touches Python: ``components`` evaluates the fitted
-  parameters with built-in column expressions (whole-stage codegen) on any
-  (ID, ds) rows joined to the parameter table.
+- ``fit_and_forecast`` fits and evaluates each series in one such task.
+  ``components`` evaluates stored parameters with built-in column expressions
+  on any (ID, ds) rows joined to the parameter table.
 """
 
 from __future__ import annotations
@@ -44,9 +44,8 @@ SEASONALITY_PRIOR = 10.0
 LEVEL_PRIOR = 5.0
 SIGMA_PRIOR = 0.5
 SIGMA_FLOOR = 1e-3
-MAX_ITERATIONS = 100
 # Stop when no fitted value (in units of the series' largest |y|) moves more.
-TOLERANCE = 1e-8
+TOLERANCE = 1e-9
 
 # Parameter array layout (0-based):
 #   0 y_scale, 1 start (days since 1970-01-01), 2 span_days, 3 k, 4 m,
@@ -134,23 +133,22 @@ def fit_one(days: np.ndarray, y: np.ndarray, yearly: bool = True, weekly: bool =
     gram = X.T @ X
     xty = X.T @ ys
 
-    # Start from a ridge fit with a Gaussian in place of the Laplace prior.
-    precision = base_precision.copy()
-    precision[cp_slice] = 1.0 / (2.0 * CHANGEPOINT_PRIOR**2)
-    sigma2 = max(float(np.var(ys)), SIGMA_FLOOR**2) if n > 1 else 1.0
-    b = _solve(gram + sigma2 * np.diag(precision), xty)
-    for _ in range(MAX_ITERATIONS):
-        precision = base_precision.copy()
-        precision[cp_slice] = 1.0 / (CHANGEPOINT_PRIOR * np.maximum(np.abs(b[cp_slice]), 1e-10))
-        b_new = _solve(gram + sigma2 * np.diag(precision), xty)
-        fitted = X @ b_new
-        resid = ys - fitted
-        rss = float(resid @ resid)
-        sigma2 = max((math.sqrt(n * n + 16.0 * rss) - n) / 8.0, SIGMA_FLOOR**2)
-        done = np.max(np.abs(X @ (b_new - b))) < TOLERANCE
+    # Trend changes have a Laplace prior, all other weights a Gaussian one. With
+    # the noise held, the best weights are exact; the noise then follows from them.
+    smooth = base_precision.copy()
+    smooth[cp_slice] = 0.0
+    sigma2 = max(float(np.var(ys)), SIGMA_FLOOR**2)
+    b, last = np.zeros(p), np.inf
+    while True:
+        b_new = _sparse_weights(gram + sigma2 * np.diag(smooth), xty, sigma2 / CHANGEPOINT_PRIOR, cp_slice, b)
+        moved = float(np.max(np.abs(X @ (b_new - b))))
+        resid = ys - X @ b_new
+        sigma2 = max((math.sqrt(n * n + 16.0 * float(resid @ resid)) - n) / 8.0, SIGMA_FLOOR**2)
         b = b_new
-        if done:
+        # Below 1e-7, a step that is no shorter than the one before is rounding.
+        if moved < TOLERANCE or last <= moved < 1e-7:
             break
+        last = moved
     deltas = b[cp_slice]
     deltas = np.where(np.abs(deltas) < 1e-9, 0.0, deltas)
     yearly_w = b[2 + n_cp : 2 + n_cp + 2 * yo]
@@ -165,6 +163,47 @@ def fit_one(days: np.ndarray, y: np.ndarray, yearly: bool = True, weekly: bool =
     return out.tolist()
 
 
+def _sparse_weights(a: np.ndarray, c: np.ndarray, penalty: float, sparse: slice, start: np.ndarray) -> np.ndarray:
+    """The minimum of ``b'ab / 2 - c'b + penalty * sum(|b[sparse]|)``, beginning at ``start``.
+
+    Weights that are not 0 keep their sign while a linear system is solved; one
+    that would change it stops at 0 and leaves the set. Then the weight whose
+    slope exceeds the penalty most joins. Each set is left for a lower value,
+    so none comes twice and the search ends at the exact minimum.
+    """
+    b = start.copy()
+    penalized = np.zeros(len(b), bool)
+    penalized[sparse] = True
+    sign = np.where(penalized, np.sign(b), 0.0)
+    active = ~penalized | (sign != 0)
+
+    def value(x: np.ndarray) -> float:
+        return float(x @ a @ x / 2 - c @ x + penalty * np.abs(x[penalized]).sum())
+
+    best = np.inf
+    while True:
+        while True:
+            goal = np.zeros(len(b))
+            goal[active] = _solve(a[np.ix_(active, active)], (c - penalty * sign)[active])
+            crossing = active & penalized & (goal * sign < 0)
+            if not crossing.any():
+                b = goal
+                break
+            steps = np.full(len(b), np.inf)
+            steps[crossing] = b[crossing] / (b[crossing] - goal[crossing])
+            first = int(np.argmin(steps))
+            b = np.where(active, b + steps[first] * (goal - b), 0.0)
+            b[first], sign[first], active[first] = 0.0, 0.0, False
+        reached = value(b)
+        slope = c - a @ b
+        excess = np.where(penalized & ~active, np.abs(slope) - penalty, -np.inf)
+        joining = int(np.argmax(excess))
+        if excess[joining] <= 1e-10 * (1 + penalty) or reached >= best:
+            return b
+        best = reached
+        sign[joining], active[joining] = np.sign(slope[joining]), True
+
+
 def predict_one(params: list[float] | np.ndarray, days: np.ndarray) -> dict[str, np.ndarray]:
     """trend, weekly, yearly, yhat of one fitted series at ``days``.
 

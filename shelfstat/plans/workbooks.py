@@ -28,12 +28,12 @@ def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_errors(decoded: DataFrame, out_dir: str) -> DataFrame:
-    """Write one error per file lacking the sheet (or unreadable) and log them."""
+    """Write one error per file lacking the sheet (or unreadable) and log how many."""
     path = os.path.join(out_dir, ERRORS_TABLE)
     reports.write_table(wb.file_errors(decoded), path, [F.col("path")])
     errors = decoded.sparkSession.read.parquet(path)
-    for row in errors.limit(100).collect():
-        log.warning("%s", row["error"])
+    if count := errors.count():
+        log.warning("%s workbook files gave no rows; see %s", count, path)
     return errors
 
 

@@ -31,6 +31,12 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from its root, whatever the working directory is."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A folder for one job over one source, stable across reruns.
 
@@ -38,7 +44,7 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     resume from their checkpoints; report tables go to a new ``run_dir``
     inside it on every run.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, source).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "shelfstat", job, tag)
 
 

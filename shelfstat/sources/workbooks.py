@@ -21,6 +21,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -205,7 +206,10 @@ class Workbook:
 
 
 def decode_file(path: str, content: bytes, sheet: str, columns: tuple[str, ...]) -> Iterator[pd.DataFrame]:
-    """Records of one file: its sheet rows, or one record saying why not."""
+    """Records of one file: its sheet rows, or one record saying why not.
+
+    A file whose sheet breaks off is unreadable as a whole and gives no rows.
+    """
     names = ["kind", "path", "row", *columns, "sheets", "error"]
     try:
         book = Workbook(content)
@@ -216,6 +220,14 @@ def decode_file(path: str, content: bytes, sheet: str, columns: tuple[str, ...])
         msg = f"{path}: no sheet named {sheet!r} (sheets: {', '.join(book.sheet_names())})"
         yield pd.DataFrame([[KIND_MISSING_SHEET, path, None, *([None] * len(columns)), book.sheet_names(), msg]], columns=names)
         return
+    try:
+        frames = list(_sheet_frames(book, path, sheet, columns, names))
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, IndexError, ET.ParseError, ValueError) as exc:
+        frames = [pd.DataFrame([[KIND_UNREADABLE, path, None, *([None] * len(columns)), None, f"{path}: {exc}"]], columns=names)]
+    yield from frames
+
+
+def _sheet_frames(book: Workbook, path: str, sheet: str, columns: tuple[str, ...], names: list[str]) -> Iterator[pd.DataFrame]:
     positions: dict[str, int] | None = None
     batch = []
     for number, values in book.rows(sheet):
@@ -280,7 +292,7 @@ def typed_year(c: F.Column) -> F.Column:
     from shelfstat.functions.parsing import parse_number_text
 
     v = parse_number_text(c)
-    return F.when(v == F.floor(v), v.cast(T.IntegerType())).otherwise(F.lit(None).cast(T.IntegerType()))
+    return F.when(v == F.floor(v), v.try_cast(T.IntegerType())).otherwise(F.lit(None).cast(T.IntegerType()))
 
 
 def sales_rows(rows: DataFrame) -> DataFrame:

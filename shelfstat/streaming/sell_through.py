@@ -2,12 +2,11 @@
 
 State stays in Spark's state store, partitioned by key across executors:
 
-- de-duplication is a streaming ``dropDuplicates`` over the whole typed row,
-  so a copy arriving in any later batch is dropped, and each distinct row is
-  appended once (the file sink's log makes the append exactly-once); its
-  state holds every distinct row unless the jobs get ``late_after``, which
-  puts a watermark on the week end and forgets weeks older than it (use the
-  RocksDB state store provider for large exact state);
+- de-duplication is a streaming ``dropDuplicates`` over a digest of the typed
+  row, so a copy arriving in any later batch is dropped, and each distinct row
+  is appended once (the file sink's log makes the append exactly-once); its
+  state holds one digest per distinct row, whatever its width (use the RocksDB
+  state store provider for large state);
 - running totals are a streaming aggregation on (week, product line), whose
   state is bounded by weeks x product lines, not by rows;
 - periods shift with every new week, so the year-over-year table and the
@@ -31,7 +30,8 @@ from shelfstat.config import ReportSettings
 from shelfstat.functions.totals import exact_sum
 from shelfstat.operators import growth, periods, quality
 from shelfstat.operators.clean import parse_sales_rows
-from shelfstat.session import job_dir
+from shelfstat.session import job_dir, stage
+from shelfstat.sources.tables import table_path
 
 DEFAULT = ReportSettings()
 RAW_TABLE = "sell_through_raw"
@@ -49,28 +49,21 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
-def clean_stream(stream: DataFrame, settings: ReportSettings = DEFAULT, late_after: str | None = None) -> DataFrame:
-    """Typed rows, each distinct row once across all batches.
+def clean_stream(stream: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Typed rows, each distinct row once across all batches and in any order of arrival."""
+    return distinct_rows(parse_sales_rows(stream, settings.columns))
 
-    By default the de-duplication state remembers every distinct row, so the
-    result is exact whatever the arrival order, and the state grows with the
-    distinct rows. ``late_after`` (a delay such as ``"8 weeks"``) bounds it:
-    a watermark trails the newest week seen by that delay; the batch after
-    it passes a week still catches copies of that week's rows and then
-    forgets them, and rows of that week arriving in later batches are
-    dropped as late. Rows without a valid week keep their state.
-    """
-    parsed = parse_sales_rows(stream, settings.columns)
-    if late_after is None:
-        return parsed.dropDuplicates()
-    at = F.col(settings.columns.week).cast(T.TimestampType())
-    return parsed.withColumn("_week_at", at).withWatermark("_week_at", late_after).dropDuplicates().drop("_week_at")
 
+def distinct_rows(parsed: DataFrame) -> DataFrame:
+    """Drop copies of whole rows; the state keeps a 256-bit digest of each distinct row."""
+    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in parsed.columns]), {"ignoreNullFields": "false"})
+    return parsed.withColumn("_row", F.unhex(F.sha2(row, 256))).dropDuplicates(["_row"]).drop("_row")
 
-def weekly_grain_stream(clean: DataFrame, settings: ReportSettings = DEFAULT) -> DataFrame:
-    """Running per-(week, line[, year]) counts and exact sums of clean rows."""
+
+def weekly_grain_stream(clean: DataFrame, settings: ReportSettings = DEFAULT, by: tuple[str, ...] = ()) -> DataFrame:
+    """Running per-(week, line[, year]) counts and exact sums of clean rows, apart for each value of ``by``."""
     cols = settings.columns
-    keys = [cols.week, cols.franchise] + ([cols.year] if cols.year in clean.columns else [])
+    keys = [cols.week, cols.franchise] + ([cols.year] if cols.year in clean.columns else []) + list(by)
     units, sales = F.col(cols.units), F.col(cols.sales)
     return clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(quality.GRAIN_ROWS),
@@ -94,22 +87,22 @@ def _overwrite(df: DataFrame, path: str) -> None:
 
 
 def stream_clean_rows(
-    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, late_after: str | None = None
+    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT
 ) -> DataFrame:
     """Append every new distinct cleaned row to ``<out_dir>/clean``."""
     path = os.path.join(out_dir, "clean")
-    writer = clean_stream(stream, settings, late_after).writeStream.format("parquet").outputMode("append")
+    writer = clean_stream(stream, settings).writeStream.format("parquet").outputMode("append")
     _run(writer, os.path.join(out_dir, "_checkpoint_clean"), path)
     return stream.sparkSession.read.parquet(path)
 
 
 def stream_weekly_totals(
-    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, late_after: str | None = None
+    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT
 ) -> DataFrame:
     """Running Units and Sales per (week, line), replaced after each batch."""
     cols = settings.columns
     path = os.path.join(out_dir, "weekly_totals")
-    clean = clean_stream(stream, settings, late_after).where(F.col(cols.week).isNotNull() & F.col(cols.franchise).isNotNull())
+    clean = clean_stream(stream, settings).where(F.col(cols.week).isNotNull() & F.col(cols.franchise).isNotNull())
     totals = clean.groupBy(cols.week, cols.franchise).agg(
         exact_sum(cols.units).alias("Units"), exact_sum(cols.sales).alias("Sales")
     )
@@ -129,11 +122,11 @@ def analytical_from_grain(grain: DataFrame, settings: ReportSettings = DEFAULT)
 
 
 def stream_analytical_table(
-    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, late_after: str | None = None
+    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT
 ) -> DataFrame:
     """Keep the year-over-year table current; republished after each batch."""
     path = os.path.join(out_dir, "analytical_table")
-    grain = weekly_grain_stream(clean_stream(stream, settings, late_after), settings)
+    grain = weekly_grain_stream(clean_stream(stream, settings), settings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _overwrite(analytical_from_grain(batch, settings), path)
@@ -149,47 +142,38 @@ def quality_from_grain(grain: DataFrame, raw_count: F.Column, settings: ReportSe
 
 
 def stream_quality_summary(
-    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, late_after: str | None = None
+    stream: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT
 ) -> DataFrame:
     """Keep the nine data-quality lines current.
 
-    Two queries share the source: a running count of all arriving rows
-    (copies included) and the de-duplicated weekly grain. The lines are
-    republished after each grain batch and once more when both are caught up.
+    One query counts the arriving rows, copies included, beside the
+    de-duplicated weekly grain, so every published line covers the same rows.
     """
-    spark = stream.sparkSession
-    count_path = os.path.join(out_dir, "arrived_rows")
-    grain_path = os.path.join(out_dir, "weekly_grain")
-    lines_path = os.path.join(out_dir, "quality_summary")
-    arrived = parse_sales_rows(stream, settings.columns).agg(F.count(F.lit(1)).alias("rows"))
-
-    def keep_count(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, count_path)
-
-    def arrived_rows() -> F.Column:
-        if os.path.exists(count_path) or _exists(spark, count_path):
-            return F.lit(spark.read.parquet(count_path).first()["rows"])
-        return F.lit(0)
+    path = os.path.join(out_dir, "quality_summary")
+    parsed = parse_sales_rows(stream, settings.columns)
+    both = distinct_rows(parsed).withColumn("arrived", F.lit(False)).union(parsed.withColumn("arrived", F.lit(True)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, grain_path)
-        _overwrite(quality_from_grain(spark.read.parquet(grain_path), arrived_rows(), settings), lines_path)
+        grain = stage(batch, "stream-grain")
+        arrived = grain.where("arrived").agg(F.sum(quality.GRAIN_ROWS)).first()[0] or 0
+        _overwrite(quality_from_grain(grain.where("not arrived").drop("arrived"), F.lit(arrived), settings), path)
 
-    _run(arrived.writeStream.outputMode("complete").foreachBatch(keep_count), os.path.join(out_dir, "_checkpoint_count"))
-    grain = weekly_grain_stream(clean_stream(stream, settings, late_after), settings)
-    _run(grain.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(out_dir, "_checkpoint_grain"))
-    _overwrite(quality_from_grain(spark.read.parquet(grain_path), arrived_rows(), settings), lines_path + "_final")
-    return spark.read.parquet(lines_path + "_final")
+    writer = weekly_grain_stream(both, settings, by=("arrived",)).writeStream.outputMode("complete").foreachBatch(publish)
+    _run(writer, os.path.join(out_dir, "_checkpoint_quality"))
+    return stream.sparkSession.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` as a stream, stored as one file or as a folder of part files."""
+    path = table_path(data_dir, name)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return parquet_stream(spark, path)
+    return parquet_stream(spark, data_dir, f"{name}.parquet")
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, data_dir, f"{RAW_TABLE}.parquet")
+    return table_stream(spark, data_dir, RAW_TABLE)
 
 
 def run_stream_clean_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:

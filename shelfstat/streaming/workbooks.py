@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from shelfstat.session import job_dir
 from shelfstat.sources import workbooks as wb
+from shelfstat.streaming.sell_through import parquet_stream, table_stream
 
 log = logging.getLogger(__name__)
 WORKBOOK_TABLE = "workbooks"
@@ -23,9 +24,7 @@ WORKBOOK_TABLE = "workbooks"
 
 def file_stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType | None = None) -> DataFrame:
     """A Parquet table of files (path, modified_at, content) read as a stream."""
-    if schema is None:
-        schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder)
+    return parquet_stream(spark, folder, glob, schema)
 
 
 def landing_stream(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
@@ -44,9 +43,10 @@ def ingest_stream(files: DataFrame, out_dir: str, sheet: str = wb.DEFAULT_SHEET)
         try:
             wb.sheet_rows(decoded).write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch={batch_id}"))
             errors = wb.file_errors(decoded)
-            errors.write.mode("overwrite").parquet(os.path.join(errors_dir, f"batch={batch_id}"))
-            for row in errors.limit(100).collect():
-                log.warning("%s", row["error"])
+            errors_path = os.path.join(errors_dir, f"batch={batch_id}")
+            errors.write.mode("overwrite").parquet(errors_path)
+            if count := errors.count():
+                log.warning("%s workbook files gave no rows; see %s", count, errors_path)
         finally:
             decoded.unpersist()
 
@@ -72,7 +72,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = file_stream(spark, data_dir, f"{WORKBOOK_TABLE}.parquet")
+    files = table_stream(spark, data_dir, WORKBOOK_TABLE)
     return ingest_stream(files, job_dir(spark, "stream_workbook_ingest", data_dir))
 
 

@@ -148,3 +148,17 @@ def test_parameter_table_scores_like_the_fit(series):
                 assert scored[key][c] is None
             else:
                 assert scored[key][c] == pytest.approx(r[c], rel=1e-9, abs=1e-9)
+
+
+def test_fit_has_converged(monkeypatch):
+    import numpy as np
+
+    from shelfstat.operators import forecast
+
+    days = 19000 + 7 * np.arange(104)
+    noise = np.random.default_rng(4).normal(0, 6, 104)
+    y = 100 + np.arange(104) * 0.5 + np.maximum(np.arange(104) - 60, 0) * 2 + noise
+    fitted = forecast.predict_one(forecast.fit_one(days, y, True, True), days)["yhat"]
+    monkeypatch.setattr(forecast, "TOLERANCE", 0.0)
+    longer = forecast.predict_one(forecast.fit_one(days, y, True, True), days)["yhat"]
+    assert np.abs(fitted - longer).max() < 1e-6 * y.max()

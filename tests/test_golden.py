@@ -169,3 +169,10 @@ def test_clean_is_idempotent(frames):
     clean = frames[2]
     again = clean_sell_through(clean.withColumnRenamed("Week", "Week End"), COLS)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, clean.collect()))
+
+
+def test_sums_of_the_largest_values(spark):
+    from shelfstat.functions.totals import exact_sum, total
+
+    rows = spark.createDataFrame([(1, 9e21), (1, 9e21), (2, 9e21)], "k int, v double")
+    assert rows.groupBy("k").agg(exact_sum("v").alias("v")).agg(total("v")).first()[0] == 2.7e22

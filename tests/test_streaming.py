@@ -98,37 +98,21 @@ def test_workbook_stream_reads_each_file_once(spark, scratch):
     assert rows.select("path", "row").distinct().count() == 12
 
 
-def test_watermark_forgets_old_weeks_and_drops_their_late_rows(spark, scratch):
-    landing = os.path.join(scratch, "landing")
-    schema = sheet(spark).schema
-    batches = [
-        [
-            ("2024-01-07", "W01", "A", "s1", "1", "10"),
-            ("2024-01-14", "W02", "A", "s1", "2", "20"),
-            ("2024-03-31", "W13", "A", "s1", "3", "30"),  # moves the watermark to 2024-03-24
-            ("not a date", "W??", "A", "s1", "4", "40"),
-        ],
-        [
-            ("2024-01-07", "W01", "A", "s1", "1", "10"),  # copy of a week the watermark has passed
-            ("2024-03-31", "W13", "A", "s1", "3", "30"),  # copy of a week still held
-            ("2024-03-31", "W13", "B", "s2", "5", "50"),  # new row of a week still held
-            ("not a date", "W??", "A", "s1", "4", "40"),  # copy of a row without a week
-        ],
-        [
-            ("2024-01-07", "W01", "A", "s1", "1", "10"),  # copy arriving after its week was forgotten
-            ("2024-01-14", "W02", "B", "s9", "7", "70"),  # new row of a forgotten week
-        ],
-    ]
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
-    out = stream.stream_clean_rows(source(spark, landing), os.path.join(scratch, "out"), SETTINGS, late_after="7 days")
-    got = sorted((str(r["week"]), r["franchise"], r["sku"]) for r in out.collect())
-    assert got == [
-        ("2024-01-07", "A", "s1"),
-        ("2024-01-14", "A", "s1"),
-        ("2024-03-31", "A", "s1"),
-        ("2024-03-31", "B", "s2"),
-        ("None", "A", "s1"),
-    ]
-    exact = stream.stream_clean_rows(source(spark, landing), os.path.join(scratch, "exact"), SETTINGS)
-    assert exact.count() == 6
+def test_table_of_several_files_is_streamed_and_resumed(spark, scratch, monkeypatch):
+    table = os.path.join(scratch, "data", "sell_through_raw.parquet")
+    sheet(spark).repartition(3).write.parquet(table)
+    folder = os.path.join(scratch, "data")
+    first = stream.run_stream_clean_sell_through(spark, folder).count()
+    monkeypatch.chdir(scratch)
+    assert first == clean_sell_through(sheet(spark)).count()
+    assert stream.run_stream_clean_sell_through(spark, "file://" + folder).count() == first
+
+
+def test_quality_lines_cover_the_rows_they_count(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    seen = 0
+    for step in range(2):
+        sheet(spark).coalesce(1).write.parquet(os.path.join(landing, f"part{step}"))
+        seen += sheet(spark).count()
+        lines = {r[0]: r[1] for r in stream.stream_quality_summary(source(spark, landing), out, SETTINGS).collect()}
+        assert lines["Duplicate rows removed"] == str(seen - clean_sell_through(sheet(spark)).count())

@@ -123,3 +123,24 @@ def test_workbook_reports(spark, scratch):
         points[franchise] = points.get(franchise, 0) + 1
     # A series of one point is not fitted; its components stay null.
     assert all((r["yhat"] is not None) == (points[r["ID"]] >= 2) for r in fitted.collect())
+
+
+def test_damaged_sheet_stops_no_other_file(spark):
+    """The broken sheet is made up for the test: its text ends within a row."""
+    import io
+    import zipfile
+
+    good = golden_files()[0]
+    broken = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good[1])) as old, zipfile.ZipFile(broken, "w") as new:
+        for name in old.namelist():
+            data = old.read(name)
+            new.writestr(name, data[: len(data) * 2 // 3] if "sheet2" in name else data)
+    decoded = wb.decode_workbooks(files_frame(spark, [good, ("landing/cut.xlsx", broken.getvalue())]))
+    assert {r["path"] for r in wb.sheet_rows(decoded).collect()} == {good[0]}
+    assert [tuple(r)[:2] for r in wb.file_errors(decoded).collect()] == [("landing/cut.xlsx", "unreadable")]
+
+
+def test_overlong_year_is_null(spark):
+    years = spark.createDataFrame([("20240107000",), ("2024",), ("x",)], "year string")
+    assert [r[0] for r in years.select(wb.typed_year(years["year"])).collect()] == [None, 2024, None]
