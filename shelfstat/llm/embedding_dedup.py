@@ -3,7 +3,9 @@
 Every vector gets one key per pass: the signs of its projections on random
 directions, concatenated. Sorted by such a key, close vectors tend to stand
 close together, so each is compared with a bounded window of neighbours; the
-links of all passes together form the groups of near-duplicates.
+links of all passes together form the groups of near-duplicates. The more
+vectors a label has, the more passes are made, so that no larger share of the
+close pairs is missed.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from shelfstat.session import stage
 from shelfstat.sources.tables import table_path
 
 COSINE = 0.93
-PASSES = 12
+#: Expected share of the pairs at exactly the least cosine that meet in a window of some pass; closer pairs meet more often.
+RECALL = 0.9999
 #: Following neighbours that a vector is compared with in each pass.
 WINDOW = 64
 #: Vectors compared in one piece of work.
@@ -31,8 +34,20 @@ BLOCK = 1024
 SEED = 11
 
 
-def _unit_vectors(rows: DataFrame, passes: int, seed: int) -> DataFrame:
-    """``id, digest, part, unit, keys`` of every usable vector.
+def passes_needed(vectors: int, cosine: float = COSINE, window: int = WINDOW, recall: float = RECALL) -> int:
+    """Passes after which two of ``vectors`` vectors at ``cosine`` have met with probability ``recall``.
+
+    About ``window`` vectors share their first log2(vectors / window) signs,
+    so two vectors that agree in those stand within a window. They agree in
+    one sign with probability 1 - angle / pi. This holds for vectors that
+    point in all directions; bunched ones need more signs.
+    """
+    met = (1 - math.acos(cosine) / math.pi) ** math.log2(max(1.0, vectors / window))
+    return 1 if met == 1 else math.ceil(math.log(1 - recall) / math.log1p(-met))
+
+
+def _unit_vectors(rows: DataFrame) -> DataFrame:
+    """``id, digest, part, unit`` of every usable vector.
 
     ``digest`` is equal for equal vectors of one label, ``part`` for vectors
     that may link: those of one label and length.
@@ -40,9 +55,8 @@ def _unit_vectors(rows: DataFrame, passes: int, seed: int) -> DataFrame:
     id_type = rows.schema["id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions: dict[int, np.ndarray] = {}
         for batch in batches:
-            kept, digests, parts, units, keys = [], [], [], [], []
+            kept, digests, parts, units = [], [], [], []
             for number, (label, vector) in enumerate(zip(batch["label"].to_pylist(), batch["vector"])):
                 if label is None or not vector.is_valid or vector.values.null_count:
                     continue
@@ -52,24 +66,38 @@ def _unit_vectors(rows: DataFrame, passes: int, seed: int) -> DataFrame:
                     continue
                 unit = values / largest
                 unit /= np.linalg.norm(unit)
-                size = len(unit)
-                if size not in directions:
-                    directions[size] = np.random.default_rng(seed).normal(size=(64 * passes, size))
-                name = f"{size}:{label}"
+                name = f"{len(unit)}:{label}"
                 kept.append(number)
                 parts.append(name)
                 digests.append(hashlib.blake2b(values.tobytes() + name.encode(), digest_size=16).digest())
                 units.append(unit.tobytes())
+            columns = [pa.array(digests, pa.binary()), pa.array(parts, pa.string()), pa.array(units, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(kept, pa.int64())), *columns], names=["id", "digest", "part", "unit"])
+
+    return rows.mapInArrow(describe, f"id {id_type}, digest binary, part string, unit binary")
+
+
+def _keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+    """``id, part, keys``: one key per pass for every vector."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions: dict[int, np.ndarray] = {}
+        for batch in batches:
+            keys = []
+            for unit in map(np.frombuffer, batch["unit"].to_pylist()):
+                size = len(unit)
+                if size not in directions:
+                    directions[size] = np.random.default_rng(seed).normal(size=(64 * passes, size))
                 keys.append(np.packbits(directions[size] @ unit > 0).view(">i8").astype(np.int64))
-            columns = [pa.array(digests, pa.binary()), pa.array(parts, pa.string()), pa.array(units, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(kept, pa.int64())), *columns], names=["id", "digest", "part", "unit", "keys"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["part"], pa.array(keys, pa.list_(pa.int64()))], names=["id", "part", "keys"])
 
-    return rows.mapInArrow(describe, f"id {id_type}, digest binary, part string, unit binary, keys array<long>")
+    id_type = vectors.schema["id"].dataType.simpleString()
+    return vectors.select("id", "part", "unit").mapInArrow(project, f"id {id_type}, part string, keys array<long>")
 
 
-def _places(vectors: DataFrame) -> DataFrame:
+def _places(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     """``id, rank``: the place of each vector in each pass, in one running count over all passes."""
-    keys = vectors.select("id", "part", F.posexplode("keys").alias("pass", "key"))
+    keys = _keys(vectors, passes, seed).select("id", "part", F.posexplode("keys").alias("pass", "key"))
     order = ["pass", "part", "key", "id"]
     in_order = keys.repartitionByRange(*order).sortWithinPartitions(*order).select("id", F.monotonically_increasing_id().alias("row"))
     numbered = stage(in_order, "projection-order").select("id", F.shiftright("row", 33).alias("task"), F.col("row").bitwiseAND((1 << 33) - 1).alias("row"))
@@ -82,11 +110,11 @@ def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(units.to_pylist()), np.float64).reshape(len(units), -1)
 
 
-def _neighbour_links(vectors: DataFrame, cosine: float, window: int, block: int) -> DataFrame:
+def _neighbour_links(vectors: DataFrame, cosine: float, passes: int, window: int, block: int, seed: int) -> DataFrame:
     """Links ``(a, b)`` that join all vectors linked within a window; at most one per vector and block."""
     id_type = vectors.schema["id"].dataType.simpleString()
     blocks = F.array_distinct(F.array(F.floor(F.col("rank") / block), F.floor((F.col("rank") - window) / block)))
-    placed = _places(vectors).withColumn("block", F.explode(blocks)).where("block >= 0")
+    placed = _places(vectors, passes, seed).withColumn("block", F.explode(blocks)).where("block >= 0")
 
     def link(table: pa.Table) -> pa.Table:
         parts, ranks = np.array(table["part"].to_pylist()), table["rank"].to_numpy()
@@ -192,7 +220,7 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     cosine: float = COSINE,
-    passes: int = PASSES,
+    recall: float = RECALL,
     window: int = WINDOW,
     block: int = BLOCK,
     seed: int = SEED,
@@ -202,9 +230,9 @@ def near_duplicate_vectors(
     Vectors link when their labels are equal and their cosine, in double
     precision, is at least ``cosine``. Equal vectors are compared once. Groups
     come from the links found in the sorted passes; within a group every link
-    is counted, however large it is. More rows need more passes for the same
-    recall: close vectors must agree in about the logarithm of rows / window
-    leading signs in one of them.
+    is counted, however large it is. The number of passes follows from the
+    distinct vectors of the largest label, so that the expected ``recall`` of
+    links is the same at every size.
 
     A vector that is null, zero, or holds null or non-finite numbers, or has a
     null label or id, links with nothing. Vectors of different lengths do not
@@ -212,13 +240,15 @@ def near_duplicate_vectors(
     group. An empty table gives an empty result.
     """
     named = rows.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    every = stage(_unit_vectors(named.where("id is not null"), passes, seed), "unit-vectors")
+    every = stage(_unit_vectors(named.where("id is not null")), "unit-vectors")
     copies = every.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     same = every.select("id", "digest").join(copies, "digest")
     firsts = same.groupBy("first").agg(F.max("copies").alias("copies")).withColumnRenamed("first", "id")
     vectors = stage(every.join(firsts, "id").dropDuplicates(["id"]), "distinct-vectors")
 
-    groups = stage(connected_components(_neighbour_links(vectors, cosine, window, block)), "vector-components")
+    largest = vectors.groupBy("part").count().agg(F.max("count")).first()[0] or 0
+    passes = passes_needed(largest, cosine, window, recall)
+    groups = stage(connected_components(_neighbour_links(vectors, cosine, passes, window, block, seed)), "vector-components")
     counts = _link_counts(vectors.join(groups, "id").select("id", "component", "copies", "unit"), cosine, block)
     known = firsts.join(groups, "id", "left").join(counts, "id", "left").select(
         F.col("id").alias("first"), F.coalesce("component", "id").alias("component"), F.coalesce("linked", "copies").alias("linked")

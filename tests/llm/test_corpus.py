@@ -111,6 +111,22 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert {(r["id"], r["n_links"], r["component"]) for r in found.collect()} == {(i, degree[i], group[i]) for i in group}
 
 
+def test_as_many_close_vectors_meet_in_large_labels(spark):
+    """A window of 2 among 6,000 vectors is as narrow as the default one among 192,000."""
+    rng = np.random.default_rng(2)
+    one, other = rng.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.concatenate([one, 0.9301 * one + np.sqrt(1 - 0.9301**2) * other])
+    degree = (vectors @ vectors.T >= 0.93).sum(1) - 1
+    rows = [(n, v.tolist(), 0) for n, v in enumerate(vectors)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), window=2)
+    linked = {r["id"]: r["n_links"] for r in found.collect()}
+    assert degree.sum() == 6000 and all(linked[n] <= degree[n] for n in linked)
+    assert sum(linked.values()) >= 0.998 * degree.sum()
+
+
 def test_tokens_come_back_from_their_files(docs, rows):
     from tokenizers import Tokenizer
 
