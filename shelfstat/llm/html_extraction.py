@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,20 +38,43 @@ INLINE = frozenset(
 )
 #: Tags that cost little where no page says what its article is.
 TEXT_TAGS = ["aside", *(f"{end}{tag}" for tag in ("p", "br", "b", "i", "em", "strong", "h1", "h2", "h3", "blockquote") for end in ("", "/"))]
-#: Words in class, id and role that name what is not the article.
-ASIDE_WORDS = frozenset(
+#: Values of class, id and role that name what is not the article.
+ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus gdpr login modal navbar newsletter "
-    "notice notices pagination popup promo promoted promotion recommended related reply respond share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "notice notices pagination popup promo promoted promotion recommended related reply respond share sharing sidebar social sponsor sponsored subscribe widget "
+    "footer masthead menu nav navigation toolbar topbar".split()
 )
-#: Words that name a part of the page, unless the name is that of a part of the article.
-PAGE_WORDS = frozenset("footer header masthead menu nav navigation toolbar topbar".split())
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-z][^>]*>|[^<]+|<",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
+
+
+@dataclass
+class Element:
+    """An element of a page; elements are numbered in the order of their start tags."""
+
+    name: str
+    rest: str
+    parent: int
+    #: Words in it and the elements in it.
+    words: int = 0
+    #: The number after that of the last element in it.
+    end: int = 0
+    aside: bool = False
+    in_article: bool = False
+
+
+class Piece(NamedTuple):
+    """A tag's name or a piece of text, and the number of the element it stands in, opens or leaves."""
+
+    tag: str
+    text: str
+    in_article: bool
+    element: int
 
 
 def _is_aside(name: str, rest: str, in_article: bool) -> bool:
@@ -58,44 +82,75 @@ def _is_aside(name: str, rest: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body") or "=" not in rest:
         return False
-    words = set(re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", rest))).lower()))
-    return bool(words & ASIDE_WORDS) or bool(words & PAGE_WORDS and not words & ARTICLE_WORDS)
+    given = {key.lower(): "".join(value).lower().split() for key, *value in _ATTRIBUTE.findall(rest)}
+    if name in HEADINGS or name in INLINE:
+        given.pop("id", None)  # the target of a link to this place
+    names = {n for key in ("class", "id", "role") for n in given.get(key, ())}
+    return bool(names & ASIDE_NAMES) or ("header" in names and not in_article)
 
 
-def pieces_of(page: str) -> Iterator[tuple[str, str, bool]]:
-    """The page in order as ``(tag, text, in_article)``: a tag's name or a piece of text, without what is set aside.
+def _around_article(elements: list[Element]) -> set[int]:
+    """The element that marks the page's article, and all that it stands in.
 
-    An element set aside leaves the tag ``aside`` in its place. An end tag
-    closes every element opened since its start tag; one without a start tag
-    closes nothing.
+    It is the marking element with the most words, and any other in it that
+    holds most of them. Comments and teasers may be marked as articles too.
+    """
+    marks = [number for number, element in enumerate(elements) if element.name in MARKS]
+    around: set[int] = set()
+    if marks:
+        largest = max(marks, key=lambda number: elements[number].words)
+        for number in marks:
+            if number == largest or (largest < number < elements[largest].end and 2 * elements[number].words > elements[largest].words):
+                while number >= 0:
+                    around.add(number)
+                    number = elements[number].parent
+    return around
+
+
+def parsed(page: str) -> tuple[list[Element], list[Piece]]:
+    """The elements of the page, the first of them the page itself, and its pieces in order without what is set aside.
+
+    An element set aside leaves the tag ``aside`` in its place; one that is or
+    holds the marked article is never set aside. An end tag closes every
+    element opened since its start tag; one without a start tag closes nothing.
     """
-    stack: list[tuple[str, bool, bool]] = []
-    aside = marked = 0
+    elements, stack = [Element("", "", -1)], [0]
+    found: list[tuple[str, str, int, int]] = []
     for token in _TOKEN.finditer(page):
-        name = token["name"]
+        name, inner = token["name"], stack[-1]
         if not name:
             text = token[0]
-            if not aside and (text[0] != "<" or text == "<"):
-                yield "", html.unescape(text), marked > 0
+            if text[0] != "<" or text == "<":
+                found.append(("", html.unescape(text), inner, inner))
+                elements[inner].words += len(text.split())
             continue
-        name, was_open = name.lower(), not aside
+        name = name.lower()
         if token["end"]:
-            if any(name == opened for opened, _, _ in reversed(stack)):
-                while True:
-                    opened, was_aside, was_mark = stack.pop()
-                    aside -= was_aside
-                    marked -= was_mark
-                    if opened == name:
-                        break
-            if was_open:
-                yield "/" + name, "", marked > 0
+            if any(name == elements[number].name for number in reversed(stack)):
+                while elements[stack.pop()].name != name:
+                    pass
+            found.append(("/" + name, "", inner, stack[-1]))
             continue
         if name not in VOID:
-            stack.append((name, _is_aside(name, token["rest"], marked > 0), name in MARKS))
-            aside += stack[-1][1]
-            marked += stack[-1][2]
-        if was_open:
-            yield "aside" if aside else name, "", marked > 0
+            stack.append(len(elements))
+            elements.append(Element(name, token["rest"], inner))
+        found.append((name, "", inner, stack[-1]))
+
+    for number in range(len(elements) - 1, -1, -1):
+        element = elements[number]
+        element.end = max(element.end, number + 1)
+        if number:
+            outer = elements[element.parent]
+            outer.words += element.words
+            outer.end = max(outer.end, element.end)
+    around = _around_article(elements)
+    for number, element in enumerate(elements[1:], 1):
+        outer = elements[element.parent]
+        element.aside = outer.aside or (number not in around and _is_aside(element.name, element.rest, outer.in_article))
+        element.in_article = outer.in_article or element.name in MARKS
+    return elements, [
+        Piece("aside" if elements[after].aside else tag, text, elements[after].in_article, after) for tag, text, before, after in found if not elements[before].aside
+    ]
 
 
 @dataclass
@@ -107,10 +162,10 @@ class RegionScores:
     #: For tags that no labelled page has.
     other: float = -1.0
 
-    def region(self, pieces: list[tuple[str, str, bool]]) -> tuple[int, int]:
+    def region(self, pieces: list[Piece]) -> tuple[int, int]:
         """The run of pieces with the highest total, the first of equal ones."""
         best, chosen, total, start = 0.0, (0, 0), 0.0, 0
-        for place, (tag, text, _) in enumerate(pieces):
+        for place, (tag, text, *_) in enumerate(pieces):
             total += self.tags.get(tag, self.other) if tag else self.word * len(text.split())
             if total <= 0:
                 total, start = 0.0, place + 1
@@ -121,11 +176,11 @@ class RegionScores:
 
 def main_text(page: str | None, scores: RegionScores) -> str:
     """The text blocks that reach into the best region, parted by an empty line."""
-    pieces = list(pieces_of(page or ""))
+    _, pieces = parsed(page or "")
     first, last = scores.region(pieces)
     blocks: list[str] = []
     block, inside = [], False
-    for place, (tag, text, _) in enumerate([*pieces, ("p", "", False)]):
+    for place, (tag, text, *_) in enumerate([*pieces, Piece("p", "", False, 0)]):
         if not tag:
             block.append(text)
             inside |= first <= place < last and not text.isspace()
@@ -161,7 +216,7 @@ def learn_scores(pages: DataFrame, html_col: str = "html", sample_pages: int = S
         found: Counter = Counter()
         for batch in batches:
             for page in batch["html"].to_pylist():
-                for tag, text, inside in pieces_of(page):
+                for tag, text, inside, _ in parsed(page)[1]:
                     found[tag, inside and tag.strip("/") not in MARKS] += 1 if tag else len(text.split())
         rows = [(tag, inside, number) for (tag, inside), number in found.items()]
         yield pa.RecordBatch.from_pylist([{"tag": t, "inside": i, "number": n} for t, i, n in rows], schema=form)

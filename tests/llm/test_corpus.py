@@ -203,6 +203,18 @@ def test_article_is_cut_out_of_the_page(spark):
     assert (found[2], found[3], found[5]) == ("", "", "")
 
 
+def test_names_of_parts_do_not_hide_the_article():
+    def text(page):
+        return html_extraction.main_text(page, html_extraction.RegionScores())
+
+    story = "<h2 id='related'>Related work</h2><p>The first part of the story.</p><div class='elementor-widget'><p>The second part of the story.</p></div>"
+    expected = "Related work\n\nThe first part of the story.\n\nThe second part of the story."
+    teaser = "<div class='widget'><article>Another story</article></div>"
+    assert text(f"<div class='site has-sidebar'><article class='post category-social'>{story}</article></div>") == expected
+    assert text(f"<form class='widget'><article class='social'>{story}</article></form>{teaser}") == expected
+    assert text(f"<div class='site has-sidebar'>{story}<div class='big ad'>Buy now</div></div>") == expected
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (
