@@ -45,6 +45,24 @@ ASIDE_NAMES = frozenset(
     "footer masthead menu nav navigation toolbar topbar".split()
 )
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+#: Elements that may stand in the head; any other start tag ends it.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noscript script style template title".split())
+#: For start tags that imply end tags: the elements they end, and those beyond which they end nothing.
+IMPLIED_ENDS = {
+    "body": (frozenset(["head"]), frozenset()),
+    **dict.fromkeys(
+        "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form header hgroup hr main menu nav ol p pre search section summary table ul".split()
+        + sorted(HEADINGS),
+        (frozenset(["p"]), frozenset("button caption object table td template th".split())),
+    ),
+    "li": (frozenset(["li", "p"]), frozenset("button dir menu object ol table td template th ul".split())),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd", "p"]), frozenset("button dl object table td template th".split()))),
+    "option": (frozenset(["option"]), frozenset(["datalist", "optgroup", "select"])),
+    "optgroup": (frozenset(["option", "optgroup"]), frozenset(["select"])),
+    **dict.fromkeys(["td", "th"], (frozenset(["caption", "colgroup", "td", "th"]), frozenset(["table", "template", "tr"]))),
+    "tr": (frozenset(["caption", "colgroup", "td", "th", "tr"]), frozenset(["table", "template"])),
+    **dict.fromkeys(["tbody", "thead", "tfoot"], (frozenset("caption colgroup tbody td tfoot th thead tr".split()), frozenset(["table", "template"]))),
+}
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-z][^>]*>|[^<]+|<",
@@ -107,12 +125,28 @@ def _around_article(elements: list[Element]) -> set[int]:
     return around
 
 
+def _end_implied(stack: list[int], elements: list[Element], name: str) -> None:
+    """Close the open elements that a start tag ends, as authors may leave out their end tags."""
+    if elements[stack[-1]].name == "head" and name not in HEAD_TAGS:
+        stack.pop()
+    ended, beyond = IMPLIED_ENDS.get(name, ((), ()))
+    keep = len(stack)
+    for place in range(len(stack) - 1, 0, -1) if ended else ():
+        opened = elements[stack[place]].name
+        if opened in beyond:
+            break
+        if opened in ended:
+            keep = place
+    del stack[keep:]
+
+
 def parsed(page: str) -> tuple[list[Element], list[Piece]]:
     """The elements of the page, the first of them the page itself, and its pieces in order without what is set aside.
 
     An element set aside leaves the tag ``aside`` in its place; one that is or
     holds the marked article is never set aside. An end tag closes every
     element opened since its start tag; one without a start tag closes nothing.
+    End tags that authors may leave out are implied.
     """
     elements, stack = [Element("", "", -1)], [0]
     found: list[tuple[str, str, int, int]] = []
@@ -121,6 +155,9 @@ def parsed(page: str) -> tuple[list[Element], list[Piece]]:
         if not name:
             text = token[0]
             if text[0] != "<" or text == "<":
+                if elements[inner].name == "head" and not text.isspace():
+                    stack.pop()
+                    inner = stack[-1]
                 found.append(("", html.unescape(text), inner, inner))
                 elements[inner].words += len(text.split())
             continue
@@ -131,6 +168,8 @@ def parsed(page: str) -> tuple[list[Element], list[Piece]]:
                     pass
             found.append(("/" + name, "", inner, stack[-1]))
             continue
+        _end_implied(stack, elements, name)
+        inner = stack[-1]
         if name not in VOID:
             stack.append(len(elements))
             elements.append(Element(name, token["rest"], inner))

@@ -215,6 +215,18 @@ def test_names_of_parts_do_not_hide_the_article():
     assert text(f"<div class='site has-sidebar'>{story}<div class='big ad'>Buy now</div></div>") == expected
 
 
+def test_end_tags_may_be_left_out():
+    def text(page):
+        return html_extraction.main_text(page, html_extraction.RegionScores())
+
+    assert text("<html><head><title>T</title><meta charset=utf-8><body><p>All of the text.</html>") == "All of the text."
+    assert text("<head><link href=x><p>All of the text.") == "All of the text."
+    assert text("<head><title>T</title>All of the text.") == "All of the text."
+    first, second = "The first part of the whole text.", "The second part of the whole text."
+    assert text(f"<div><p class=ad>Buy now<p>{first}<ul><li class=share>Send<li>{second}</ul></div>") == f"{first}\n\n{second}"
+    assert text(f"<dl><dt class=ad>Buy<dd>{first}</dl><table><tr class=ad><td>Buy<tr><td class=ad>Buy<td>{second}</table>") == f"{first}\n\n{second}"
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (
