@@ -3,7 +3,8 @@
 A page is a sequence of words, which score above zero, and tags, which score
 below. The run with the highest total is where the article is: long text with
 few tags in it. One linear scan finds it. The scores come from pages whose own
-markup says where their article is.
+markup says where their article is. The run only locates the article: the text
+is that of the whole element around it, with its short first and last blocks.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -45,6 +46,8 @@ ASIDE_NAMES = frozenset(
     "footer masthead menu nav navigation toolbar topbar".split()
 )
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+#: Elements that hold whole articles or pages, as against blocks of text; the first is the page itself.
+BOXES = frozenset(["", *"article body center div fieldset html main section td".split()])
 #: Elements that may stand in the head; any other start tag ends it.
 HEAD_TAGS = frozenset("base basefont bgsound link meta noscript script style template title".split())
 #: For start tags that imply end tags: the elements they end, and those beyond which they end nothing.
@@ -119,7 +122,7 @@ def _around_article(elements: list[Element]) -> set[int]:
         largest = max(marks, key=lambda number: elements[number].words)
         for number in marks:
             if number == largest or (largest < number < elements[largest].end and 2 * elements[number].words > elements[largest].words):
-                while number >= 0:
+                while number >= 0 and number not in around:
                     around.add(number)
                     number = elements[number].parent
     return around
@@ -213,10 +216,48 @@ class RegionScores:
         return chosen
 
 
+def whole_article(elements: list[Element], pieces: list[Piece], first: int, last: int) -> tuple[int, int]:
+    """The run of pieces from ``first`` to ``last``, extended to all of the article it lies in.
+
+    It takes in every marked article that it reaches into. Without one, it
+    takes in the element that holds all its blocks, and a main heading that
+    stands beside that element, before it. The body holds the rest of the page
+    too, so there it only reaches from the first to the last heading, paragraph
+    or text that stands directly in it.
+    """
+    held = sorted({piece.element for piece in pieces[first:last] if piece.text.strip()})
+    if not held:
+        return first, last
+
+    def extended(chosen: Callable[[int], bool]) -> tuple[int, int]:
+        places = [place for place, piece in enumerate(pieces) if piece.text.strip() and chosen(piece.element)]
+        return min([first, *places[:1]]), max([last, *(place + 1 for place in places[-1:])])
+
+    def around(number: int) -> Iterator[int]:
+        while number > 0:
+            yield number
+            number = elements[number].parent
+
+    for mark in ("article", "main"):
+        # The outermost one: an article may hold others, such as quoted ones.
+        articles = {([n for n in around(number) if elements[n].name == mark] or [0])[-1] for number in held} - {0}
+        if articles:
+            return extended(lambda number: any(n <= number < elements[n].end for n in articles))
+
+    box = held[0]
+    while elements[box].end <= held[-1] or elements[box].name not in BOXES:
+        box = elements[box].parent
+    if elements[box].name in ("", "html", "body"):
+        return extended(lambda number: number == box or any(elements[n].parent == box and elements[n].name in HEADINGS | {"p"} for n in around(number)))
+    beside = [n for n in range(elements[box].parent + 1, box) if elements[n].name == "h1" and elements[n].parent == elements[box].parent]
+    start = beside[-1] if beside and not any(e.name == "h1" for e in elements[box : elements[box].end]) else box
+    return extended(lambda number: start <= number < elements[box].end)
+
+
 def main_text(page: str | None, scores: RegionScores) -> str:
-    """The text blocks that reach into the best region, parted by an empty line."""
-    _, pieces = parsed(page or "")
-    first, last = scores.region(pieces)
+    """The text blocks of the article around the best region, parted by an empty line."""
+    elements, pieces = parsed(page or "")
+    first, last = whole_article(elements, pieces, *scores.region(pieces))
     blocks: list[str] = []
     block, inside = [], False
     for place, (tag, text, *_) in enumerate([*pieces, Piece("p", "", False, 0)]):

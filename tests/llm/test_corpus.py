@@ -227,6 +227,16 @@ def test_end_tags_may_be_left_out():
     assert text(f"<dl><dt class=ad>Buy<dd>{first}</dl><table><tr class=ad><td>Buy<tr><td class=ad>Buy<td>{second}</table>") == f"{first}\n\n{second}"
 
 
+def test_short_first_and_last_blocks_stay():
+    scores = html_extraction.scores_from({"": (1000, 100), "div": (10, 100), "/div": (10, 100), "p": (50, 5), "/p": (50, 5), "h1": (10, 1), "/h1": (10, 1)})
+    body, end = _text(20, 120), _text(21, 25)
+    story = f"<h1>Big story</h1><div>By A. Writer</div><p>{body}</p><div>A picture</div><p>{end}</p>"
+    expected = f"Big story\n\nBy A. Writer\n\n{body}\n\nA picture\n\n{end}"
+    other = "<div>Shop</div>"
+    for page in (f"<article>{story}</article>", f"<div>{story}</div>", story, f"<div><h1>Big story</h1><div>{story[18:]}</div></div>"):
+        assert html_extraction.main_text(f"<body>{other}{page}{other}</body>", scores) == expected
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     for result in (
