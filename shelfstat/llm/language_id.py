@@ -43,15 +43,15 @@ def letters_of(text: str) -> bytes:
 def language_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS, words: int = DICTIONARY_WORDS) -> dict[str, list[str]]:
     """The words that most texts of each label hold, the commonest first.
 
-    They come from the ``sample_docs`` whole texts with the lowest hashes of
-    each label; rows without a label or without a letter in the text are not
-    used. A first pass counts the labels, so that only a few times
-    ``sample_docs`` rows per label are ranked.
+    They come from the ``sample_docs`` distinct whole texts with the lowest
+    hashes of each label; rows without a label or without a letter in the text
+    are not used. A first pass counts the distinct texts of each label, so that
+    only a few times ``sample_docs`` of them are ranked.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    counts = rows.groupBy("lang").agg((F.lit(4.0 * sample_docs * (1 << 30)) / F.count("*")).alias("below"))
-    few = rows.withColumn("place", place).join(counts, "lang").where("place < below")
+    rows = rows.withColumn("hash", F.xxhash64("text")).withColumn("place", F.pmod("hash", F.lit(1 << 30)))
+    counts = rows.groupBy("lang").agg((F.lit(4.0 * sample_docs * (1 << 30)) / F.approx_count_distinct("hash")).alias("below"))
+    few = rows.join(counts, "lang").where("place < below").dropDuplicates(["lang", "hash"])
     held = F.array_distinct(F.split(F.lower("text"), _NO_LETTERS))
     ranked = few.select("lang", "place", held.alias("words")).withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy("place", "words")))
     found = ranked.where(F.col("rank") <= sample_docs).select("lang", F.explode("words").alias("word")).where("word <> ''").groupBy("lang", "word").count()

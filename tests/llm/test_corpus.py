@@ -175,6 +175,14 @@ def test_language_needs_clear_words(spark):
     assert [r["rejected"] for r in found] == [False, False, True, True]
 
 
+def test_copies_of_a_text_count_once_among_the_words_of_a_language(spark):
+    texts = [f"common word{'abcdefghij'[n]}" for n in range(10)]
+    for copied in texts:
+        rows = [(t, "en") for t in texts] + [(copied, "en")] * 500
+        words = language_id.language_words(spark.createDataFrame(rows, "text string, lang string"), sample_docs=10)
+        assert words == {"en": ["common", *sorted(t.split()[1] for t in texts)]}
+
+
 def test_toxic_pairs_of_words_are_learned(spark):
     rng = random.Random(5)
     rows = []
