@@ -2,23 +2,20 @@
 
 Both tokenizers cut a text into pieces of bytes. Where pieces of both end at
 one byte, the text falls into groups: most hold one token of each side, some
-several. Tokens of one group whose bytes overlap are linked, and how many
-documents link a pair of ids tells which token of one vocabulary stands for
-which of the other.
+several. Tokens whose bytes overlap are linked, and how many documents link a
+pair of ids tells which token of one vocabulary stands for which of the other.
 
-``aligned_groups`` finds the groups from the places where tokens end. While
+``alignment`` finds groups and links from the places where tokens end. While
 tokens match one to one, the two lists of ends agree at a fixed shift of their
 indices, so it doubles the stretch that it compares and jumps to the first
 difference; only there does it step token by token, and the shift changes.
-
-Neither tokenizer joins bytes across a space that follows a word, so a text is
-a row of chunks cut there. Each distinct chunk is tokenized and aligned once
-and its groups are remembered; a text's groups are those of its chunks in turn.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -31,81 +28,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from shelfstat.llm.importance import slices
 from shelfstat.session import stage
 from shelfstat.sources.tables import table_path
 
-#: Bytes of distinct chunks that a task remembers.
-REMEMBERED = 64 << 20
-#: Characters of a long text that are cut into chunks at a time.
+#: Characters of a long text that are tokenized at a time. Neither tokenizer joins bytes across
+#: a space that follows a word, so long texts are cut there.
 PIECE = 1 << 20
+CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 #: Links counted at a time before equal pairs are added up.
 COUNTED = 4 << 20
 #: Rows of the pair table that a task keeps in memory.
 KEPT_PAIRS = 8 << 20
-CHUNK_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+#: Documents written or looked up at a time.
+ROWS = 1000
+
+#: How byte-level vocabularies of this kind cut a text into words.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The quicker encoder remembers each place in a run of white space, so longer runs go to the other.
+LONG_SPACE = re.compile(r"\s{10000}")
 
+#: Which sides' tokens end where a link ends.
+FIRST, SECOND, BOTH = 1, 2, 3
 
-def aligned_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """Groups of two tokenizations of the same bytes, as runs ``(a, b, tokens of a, tokens of b)``.
+
+def alignment(ends_a: list[int], ends_b: list[int]) -> bytearray:
+    """The links of two tokenizations of the same bytes, in order, by which side's token ends with each.
 
     The arguments are where the tokens of each side end, ascending, with the
-    same last end. A run of single tokens on both sides is given as one tuple
-    with equal counts, which stands for as many groups of one token each; any
-    other tuple is one group. A group of one side's several tokens never has
-    as many of the other, unless it is given as (a, b, -n, -n).
+    same last end. The first link is that of both first tokens; after
+    ``FIRST`` or ``SECOND`` that side's next token takes part, after ``BOTH``
+    a group is complete and both sides go on.
     """
-    size_a, size_b = len(ends_a), len(ends_b)
-    a = b = 0
-    while a < size_a and b < size_b:
-        run, step = 0, 1
-        while True:
-            one, two = ends_a[a + run : a + run + step], ends_b[b + run : b + run + step]
-            common = min(len(one), len(two))
-            differ = one[:common] != two[:common]
-            if differ.any():
-                run += int(differ.argmax())
-                break
-            run += common
-            if common < step:
-                break
-            step *= 2
-        if run:
-            yield a, b, run, run
+    links = bytearray()
+    add, a, b, size = links.append, 0, 0, len(ends_a)
+    while a < size:
+        if ends_a[a] == ends_b[b]:
+            run = step = 1
+            while (part := ends_a[a + run : a + run + step]) and part == ends_b[b + run : b + run + step]:
+                run += len(part)
+                step *= 2
+            while step > 1:
+                step //= 2
+                if (part := ends_a[a + run : a + run + step]) == ends_b[b + run : b + run + step]:
+                    run += len(part)
+            links += b"\3" * run
             a, b = a + run, b + run
-        if a >= size_a or b >= size_b:
-            return
-        to_a, to_b = a, b
-        while ends_a[to_a] != ends_b[to_b]:
-            if ends_a[to_a] < ends_b[to_b]:
-                to_a += 1
+            continue
+        while (end_a := ends_a[a]) != (end_b := ends_b[b]):
+            if end_a < end_b:
+                a += 1
+                add(FIRST)
             else:
-                to_b += 1
-        n, m = to_a - a + 1, to_b - b + 1
-        yield (a, b, -n, -m) if n == m else (a, b, n, m)
-        a, b = to_a + 1, to_b + 1
+                b += 1
+                add(SECOND)
+        a, b = a + 1, b + 1
+        add(BOTH)
+    return links
 
 
 class ByteTokenizer:
     """A byte-level tokenizer file: ids of texts and the bytes of each id."""
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
         # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
-        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = [byte for byte in range(256) if byte not in set(shown)]
+        shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        hidden = [byte for byte in range(256) if byte not in shown]
         byte_of = {chr(byte): byte for byte in shown} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.bytes_of = [b""] * (max(vocabulary.values()) + 1)
-        for entry, number in vocabulary.items():
-            self.bytes_of[number] = bytes(byte_of[letter] for letter in entry) if all(x in byte_of for x in entry) else entry.encode()
-
-    def encode(self, chunks: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        numbers = {bytes(map(byte_of.get, entry)): number for entry, number in model["vocab"].items() if all(x in byte_of for x in entry)}
+        self.bytes_of = [b""] * (max(model["vocab"].values()) + 1)
+        for entry, number in numbers.items():
+            self.bytes_of[number] = entry
+        self.path, self.slow, self.quick = path, None, None
+        merged = ["".join(x) if isinstance(x, list) else x.replace(" ", "") for x in model["merges"]]
+        if [model["vocab"][x] for x in merged] == list(range(256, 256 + len(merged))):
+            import tiktoken
+
+            # Ids in the order of the merges are all that this encoder needs to know.
+            ranks = {entry: number for entry, number in numbers.items() if number < 256 + len(merged)}
+            self.quick = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text; special tokens in it are plain text."""
+        if self.quick and not LONG_SPACE.search(text):
+            return self.quick.encode_ordinary(text)
+        if not self.slow:
+            from tokenizers import Tokenizer
+
+            self.slow = Tokenizer.from_file(self.path)
+            self.slow.encode_special_tokens = True
+        return self.slow.encode(text, add_special_tokens=False).ids
 
 
 class PieceTokenizer:
@@ -120,110 +133,115 @@ class PieceTokenizer:
             piece = self.model.id_to_piece(number)
             self.bytes_of.append(bytes([int(piece[3:-1], 16)]) if self.model.is_byte(number) else piece.replace("▁", " ").encode())
 
-    def encode(self, chunks: list[str]) -> list[list[int]]:
-        """Ids of chunks that begin with the space which the model adds itself."""
-        return self.model.encode([chunk[1:] for chunk in chunks], num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text that begins with the space which the model adds itself."""
+        return self.model.encode(text[1:])
 
 
-class ChunkAligner:
-    """Groups and links of chunks of text, remembered for the next time a chunk is met."""
+class Aligner:
+    """Aligns the tokens of two tokenizers in whole texts."""
 
     def __init__(self, tokenizer_a: str, tokenizer_b: str) -> None:
         self.a, self.b = ByteTokenizer(tokenizer_a), PieceTokenizer(tokenizer_b)
         self.lengths_a, self.lengths_b = (np.array([len(x) for x in side.bytes_of], np.int64) for side in (self.a, self.b))
-        self.known: dict[str, tuple[int, int, int, bytes, bytes] | None] = {}
-        self.held = 0
-
-    def learn(self, chunks: set[str]) -> None:
-        """Tokenize and align ``chunks``; they follow one another in one pair of lists of ends."""
-        new = [chunk for chunk in chunks if chunk not in self.known]
-        if self.held > REMEMBERED:
-            self.known, self.held, new = {}, 0, list(chunks)
-        usable, sides = [], []
-        for chunk, ids_a, ids_b in zip(new, self.a.encode(new), self.b.encode(new)):
-            data = chunk.encode()
-            self.held += 8 * len(data) + 200
-            self.known[chunk] = None
-            if b"".join([self.a.bytes_of[i] for i in ids_a]) == data == b"".join([self.b.bytes_of[i] for i in ids_b]):
-                usable.append(chunk)
-                sides.append((ids_a, ids_b))
-        if not usable:
-            return
-        all_a, all_b = (np.array([i for side in sides for i in side[k]], np.int64) for k in (0, 1))
-        ends_a, ends_b = np.cumsum(self.lengths_a[all_a]), np.cumsum(self.lengths_b[all_b])
-        groups = self._groups(all_a.tolist(), all_b.tolist(), ends_a, ends_b)
-        for chunk, (ids_a, ids_b) in zip(usable, sides):
-            written, links, left_a, count = [], [], len(ids_a), 0
-            while left_a:
-                text, n, pairs = next(groups)
-                written.append(text)
-                links.extend(pairs)
-                left_a -= n
-                count += 1
-            self.known[chunk] = (len(ids_a), len(ids_b), count, ";".join(written).encode(), np.array(links, "<u4").tobytes())
-
-    def _groups(self, a: list[int], b: list[int], ends_a: np.ndarray, ends_b: np.ndarray) -> Iterator[tuple[str, int, list[int]]]:
-        """Each group as text, its number of tokens of the first side, and its links as ``a * size of b's vocabulary + b``."""
-        width = len(self.lengths_b)
-        for i, j, n, m in aligned_groups(ends_a, ends_b):
-            if n == m and n > 0:
-                for x, y in zip(a[i : i + n], b[j : j + n]):
-                    yield f"{x}|{y}", 1, [x * width + y]
-                continue
-            n, m = abs(n), abs(m)
-            pairs, x, y = [], i, j
-            while x < i + n and y < j + m:
-                pairs.append(a[x] * width + b[y])
-                end_a, end_b = ends_a[x], ends_b[y]
-                x, y = x + (end_a <= end_b), y + (end_b <= end_a)
-            yield f"{','.join(map(str, a[i : i + n]))}|{','.join(map(str, b[j : j + m]))}", n, pairs
+        # Every id as it is written in a group: first side within and at its end, then the second side.
+        sizes = [(len(self.lengths_a), b","), (len(self.lengths_a), b"|"), (len(self.lengths_b), b","), (len(self.lengths_b), b";")]
+        self.written = [b"%d%s" % (number, mark) for size, mark in sizes for number in range(size)]
 
     def describe(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
-        """A text's tokens on both sides, groups, the checksum of its groups, and its links."""
-        nothing = (0, 0, 0, "", np.empty(0, "<u4"))
+        """A text's tokens on both sides, groups, the checksum of its groups, and its links as ``a * size of b's vocabulary + b``."""
+        nothing = (0, 0, 0, "", np.empty(0, np.uint32))
         if not text:
             return nothing
-        text, start = " " + text, 0
-        tokens_a = tokens_b = groups = 0
+        text, start, counts = " " + text, 0, np.zeros(3, np.int64)
         check, links = hashlib.sha256(), []
         while start < len(text):
-            cut = CHUNK_START.search(text, start + PIECE) if start + PIECE < len(text) else None
+            cut = CUT.search(text, start + PIECE) if start + PIECE < len(text) else None
             stop = cut.start() if cut else len(text)
-            chunks = CHUNK_START.split(text[start:stop])
-            self.learn(set(chunks))
-            found = [self.known[chunk] for chunk in chunks]
-            if None in found:
+            piece = text[start:stop]
+            ids_a, ids_b = self.a.encode(piece), self.b.encode(piece)
+            data = piece.encode()
+            if not b"".join([self.a.bytes_of[i] for i in ids_a]) == data == b"".join([self.b.bytes_of[i] for i in ids_b]):
                 return nothing
-            a, b, count, written, pairs = zip(*found)
-            tokens_a, tokens_b, groups = tokens_a + sum(a), tokens_b + sum(b), groups + sum(count)
-            check.update((b";" if start else b"") + b";".join(written))
-            links.append(np.frombuffer(b"".join(pairs), "<u4"))
+            sizes, written, pairs = self._aligned(np.array(ids_a), np.array(ids_b))
+            check.update((b";" if start else b"") + written)
+            counts += sizes
+            links.append(pairs)
             start = stop
-        return tokens_a, tokens_b, groups, check.hexdigest(), np.concatenate(links)
+        return *counts.tolist(), check.hexdigest(), np.concatenate(links)
+
+    def _aligned(self, a: np.ndarray, b: np.ndarray) -> tuple[tuple[int, int, int], bytes, np.ndarray]:
+        ends = np.frombuffer(alignment(np.cumsum(self.lengths_a[a]).tolist(), np.cumsum(self.lengths_b[b]).tolist()), np.uint8)
+        closed = ends == BOTH
+        at_a, at_b = np.flatnonzero(ends & FIRST), np.flatnonzero(ends & SECOND)
+        # The token of each side in every link: as many as ended before it.
+        done_a, done_b = np.cumsum(ends & FIRST, dtype=np.int64), np.cumsum(ends >> 1, dtype=np.int64)
+        pairs = a[done_a - (ends & FIRST)] * len(self.lengths_b) + b[done_b - (ends >> 1)]
+
+        # A group is written with all its tokens of one side before those of the other.
+        group = np.cumsum(closed) - closed
+        through_a, before_b = done_a[closed], np.concatenate(([0], done_b[closed]))
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before_b[group[at_a]]] = a + len(self.lengths_a) * closed[at_a]
+        order[np.arange(len(b)) + through_a[group[at_b]]] = b + len(self.lengths_b) * closed[at_b] + 2 * len(self.lengths_a)
+        written = b"".join(map(self.written.__getitem__, order.tolist()))[:-1]
+        return (len(a), len(b), len(through_a)), written, pairs.astype(np.uint32)
+
+
+@functools.lru_cache(maxsize=1)
+def aligner(tokenizer_a: str, tokenizer_b: str) -> Aligner:
+    """One aligner for all tasks of a Python worker."""
+    return Aligner(tokenizer_a, tokenizer_b)
+
+
+def aligned_texts(rows: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFrame:
+    """``id, n_a, n_b, n_groups, groups_sha256, pairs, times`` of ``rows(id, text)``: the distinct links of each text and how often it has them."""
+    names = ["id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = aligner(tokenizer_a, tokenizer_b)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part, found = batch.slice(start, ROWS), []
+                for text in part["text"]:
+                    *sizes, links = tokens.describe(text.as_py())
+                    pairs, times = np.unique(links, return_counts=True)
+                    found.append((*sizes, pairs.tobytes(), times.astype(np.uint32).tobytes()))
+                yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c, t) for c, t in zip(zip(*found), types))], names=names)
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(align, f"id {id_type}, n_a long, n_b long, n_groups long, groups_sha256 string, pairs binary, times binary")
 
 
-def linked_pairs(texts: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFrame:
-    """``pair, docs, best``: how many rows of ``texts(text)`` link each pair of ids, and whether none of that id of the first side is linked in more."""
+def _numbers(values: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(value.as_buffer(), np.uint32) for value in values]
+
+
+def pair_counts(aligned: DataFrame, width: int) -> DataFrame:
+    """``pair, docs, best``: how many texts have each link, and whether no other link of its first id is in more.
+
+    ``width`` is the size of the second vocabulary.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, waiting, held = ChunkAligner(tokenizer_a, tokenizer_b), [], 0
+        waiting, held = [np.empty(0, np.uint32)], 0
         for batch in batches:
-            for text in batch["text"]:
-                waiting.append(np.unique(aligner.describe(text.as_py())[4]))
-                held += len(waiting[-1])
+            for pairs in _numbers(batch["pairs"]):
+                waiting.append(pairs)
+                held += len(pairs)
                 if held > COUNTED:
                     yield _counted(waiting)
-                    waiting, held = [], 0
+                    waiting, held = [np.empty(0, np.uint32)], 0
         yield _counted(waiting)
 
-    found = texts.mapInArrow(count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
-    width = len(PieceTokenizer(tokenizer_b).bytes_of)
+    found = aligned.select("pairs").mapInArrow(count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
     most = F.max("docs").over(W.partitionBy(F.floor(F.col("pair") / width)))
     return found.select("pair", "docs", (F.col("docs") == most).alias("best"))
 
 
 def _counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
-    pairs, docs = np.unique(np.concatenate([*waiting, np.empty(0, "<u4")]), return_counts=True)
+    pairs, docs = np.unique(np.concatenate(waiting), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(docs)], names=["pair", "docs"])
 
 
@@ -275,37 +293,37 @@ def aligned_documents(
     by byte, have no tokens: zeros and an empty checksum. Repeated rows count
     as documents of their own. An empty table gives an empty result.
 
-    Texts are read twice: to count the pairs of all documents, and to add up
-    each document's. The pair table stays in the shared folder, sorted; tasks
-    load the files that they need.
+    Texts are tokenized once; their distinct links and the table of all pairs
+    are kept in the shared folder. The pair table is sorted, and tasks load
+    the files of it that they need.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    pairs = linked_pairs(rows.select("text"), tokenizer_a, tokenizer_b)
+    aligned = stage(aligned_texts(rows, tokenizer_a, tokenizer_b), "aligned-texts")
+    pairs = pair_counts(aligned, len(PieceTokenizer(tokenizer_b).bytes_of))
     table = stage(pairs.repartitionByRange("pair").sortWithinPartitions("pair"), "token-pairs")
     spans = table.groupBy(F.input_file_name().alias("path")).agg(F.min("pair").alias("low"), F.max("pair").alias("high")).orderBy("low")
     files = [tuple(row) for row in spans.collect()]
-    id_type = docs.schema[id_col].dataType.simpleString()
-    names = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, known = ChunkAligner(tokenizer_a, tokenizer_b), PairTable(files)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = PairTable(files)
         for batch in batches:
-            start = 0
-            for part in slices(batch["text"]):
-                found = [aligner.describe(text.as_py()) for text in part]
-                links = np.concatenate([x[4] for x in found])
-                owners = np.repeat(np.arange(len(found)), [len(x[4]) for x in found])
-                distinct, places = np.unique(links, return_inverse=True)
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                pairs, times = _numbers(part["pairs"]), np.concatenate(_numbers(part["times"]))
+                owners = np.repeat(np.arange(len(pairs)), [len(x) for x in pairs])
+                distinct, places = np.unique(np.concatenate(pairs), return_inverse=True)
                 counts, best = known.find(distinct.astype(np.int64))
                 # The sums are whole numbers far below 2**53, which doubles hold exactly.
-                summed = [np.bincount(owners, weights=x[places], minlength=len(found)).astype(np.int64) for x in (best, counts)]
-                sizes = [np.array([x[k] for x in found], np.int64) for k in range(3)] + [np.bincount(owners, minlength=len(found))]
-                columns = [pa.array(x, pa.int64()) for x in sizes + summed] + [pa.array([x[3] for x in found], pa.string())]
-                yield pa.RecordBatch.from_arrays([batch["id"].slice(start, len(part)), *columns], names=names)
-                start += len(part)
-
-    schema = f"id {id_type}, {', '.join(f'{name} long' for name in names[1:-1])}, groups_sha256 string"
-    return rows.mapInArrow(describe, schema)
+                summed = [np.bincount(owners, weights=times * x, minlength=len(pairs)) for x in (np.ones(len(times)), best[places], counts[places])]
+                sums = [pa.array(x.astype(np.int64)) for x in summed]
+                names = ["id", "n_a", "n_b", "n_groups"]
+                columns = [*(part[name] for name in names), *sums, part["groups_sha256"]]
+                yield pa.RecordBatch.from_arrays(columns, names=[*names, "n_links", "n_best", "count_sum", "groups_sha256"])
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return aligned.mapInArrow(
+        add_up, f"id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    )
 
 
 def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

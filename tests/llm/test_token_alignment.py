@@ -24,19 +24,40 @@ def test_groups_equal_those_between_common_ends():
     for _ in range(3000):
         size = rng.randrange(1, 40)
         a, b = (sorted({*rng.sample(range(1, size + 1), rng.randrange(size)), size}) for _ in range(2))
-        found = []
-        for i, j, n, m in ta.aligned_groups(np.array(a), np.array(b)):
-            single = n == m and n > 0
-            found += [([a[i + k]], [b[j + k]]) for k in range(n)] if single else [(a[i : i + abs(n)], b[j : j + abs(m)])]
+        i = j = 0
+        groups, links = [([], [])], []
+        for end in ta.alignment(a, b):
+            links.append((a[i], b[j]))
+            if end & ta.FIRST:
+                groups[-1][0].append(a[i])
+                i += 1
+            if end & ta.SECOND:
+                groups[-1][1].append(b[j])
+                j += 1
+            if end == ta.BOTH:
+                groups.append(([], []))
         common = [0, *sorted(set(a) & set(b))]
-        assert found == [([x for x in a if low < x <= high], [x for x in b if low < x <= high]) for low, high in zip(common, common[1:])]
+        assert groups[:-1] == [([x for x in a if low < x <= high], [x for x in b if low < x <= high]) for low, high in zip(common, common[1:])]
+        starts_a, starts_b = dict(zip(a, [0, *a])), dict(zip(b, [0, *b]))
+        assert links == [(x, y) for x in a for y in b if starts_a[x] < y and starts_b[y] < x]
+
+
+def test_quick_encoder_gives_the_ids_of_the_tokenizer_file():
+    from tokenizers import Tokenizer
+
+    plain, quick = Tokenizer.from_file(BYTES), ta.ByteTokenizer(BYTES)
+    plain.encode_special_tokens = True
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("ab Z'st 1é\n\t.,  日　\x85") for _ in range(rng.randrange(60))) for _ in range(2000)]
+    for text in [*texts, *ODD, " " * 30_000 + "x", "ab" * 20_000]:
+        assert quick.encode(text) == plain.encode(text, add_special_tokens=False).ids
 
 
 def _plain(text: str | None, a: ta.ByteTokenizer, b: ta.PieceTokenizer) -> tuple | None:
     """Tokens, groups and links of a whole text, by comparing all tokens."""
     data = (" " + (text or "")).encode()
     sides = []
-    for side, ids in ((a, a.encode([data.decode()])[0]), (b, b.encode([data.decode()])[0])):
+    for side, ids in ((side, side.encode(data.decode())) for side in (a, b)):
         ends = np.cumsum([len(side.bytes_of[i]) for i in ids]).tolist()
         sides.append(list(zip(ids, [0, *ends], ends)))
         if not text or b"".join(side.bytes_of[i] for i in ids) != data:
@@ -71,10 +92,9 @@ def test_documents_equal_a_plain_version(spark):
 @pytest.mark.parametrize("piece", [1, 7, 50])
 def test_long_texts_are_aligned_in_pieces(monkeypatch, piece):
     text = "Some words, and  more\n of them: " * 20
-    whole = ta.ChunkAligner(BYTES, PIECES).describe(text)
+    whole = ta.Aligner(BYTES, PIECES).describe(text)
     monkeypatch.setattr(ta, "PIECE", piece)
-    monkeypatch.setattr(ta, "REMEMBERED", 500)
-    found = ta.ChunkAligner(BYTES, PIECES).describe(text)
+    found = ta.Aligner(BYTES, PIECES).describe(text)
     assert found[:4] == whole[:4] and found[4].tolist() == whole[4].tolist()
 
 
