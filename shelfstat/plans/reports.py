@@ -2,9 +2,10 @@
 
 Every table is a deterministic function of the input. By default a table
 is never written over: a job refuses an output folder that already holds its
-tables, and the ``run_*`` jobs write each run to a new folder. A caller that
-wants to replace earlier tables passes ``mode="overwrite"``. Inputs and
-switches are validated before any Spark job.
+tables. The ``run_*`` jobs write each run to a new folder and publish it when
+it is complete, so their tables replace the earlier ones as one set (see
+``shelfstat.sources.published``). Inputs and switches are validated before any
+Spark job.
 
 Work sharing: the labelled rows are staged once as Parquet (in the session's
 shared checkpoint folder), the detail table is written from them, and every
@@ -25,7 +26,8 @@ from shelfstat.config import ReportSettings
 from shelfstat.operators import aggregates as agg
 from shelfstat.operators import forecast, growth, periods, quality
 from shelfstat.operators.clean import drop_exact_duplicates, observed_weeks, parse_sales_rows, require_columns
-from shelfstat.session import run_dir, stage
+from shelfstat.session import job_dir, stage
+from shelfstat.sources.published import publish
 from shelfstat.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -84,29 +86,29 @@ def _detail_order(settings: ReportSettings) -> list:
     ]
 
 
-def _write_summaries(grain: DataFrame, out_dir: str, settings: ReportSettings, qa: bool, mode: str) -> None:
+def _write_summaries(grain: DataFrame, out_dir: str, settings: ReportSettings, qa: bool, mode: str, fmt: str = "parquet") -> None:
     """Crosstabs, analytical table, summaries and average price from the grain."""
     cols = settings.columns
     inc = periods.included_rows(grain, settings)
     key = cols.franchise
     analytical = growth.analytical_table(inc, settings)
-    write_table(analytical, os.path.join(out_dir, TABLES.analytical), [F.col("TTM_Sales").desc(), _c(key)], mode=mode)
+    write_table(analytical, os.path.join(out_dir, TABLES.analytical), [F.col("TTM_Sales").desc(), _c(key)], mode=mode, fmt=fmt)
     write_table(
         agg.franchise_summary(inc, cols), os.path.join(out_dir, TABLES.franchise), [F.col("Sales").desc(), _c(key)],
-        mode=mode,
+        mode=mode, fmt=fmt,
     )
     write_table(
         agg.average_price(inc, settings), os.path.join(out_dir, TABLES.avg_price), [_c(cols.week), _c(key)],
-        mode=mode,
+        mode=mode, fmt=fmt,
     )
     if not qa:
         return
     totals = agg.period_franchise_totals(inc, settings)
-    write_table(agg.crosstab_sales(totals, settings), os.path.join(out_dir, TABLES.crosstab_sales), [_c(key)], mode=mode)
-    write_table(agg.crosstab_units(totals, settings), os.path.join(out_dir, TABLES.crosstab_units), [_c(key)], mode=mode)
-    write_table(agg.year_summary(inc, cols), os.path.join(out_dir, TABLES.year), [_c(cols.year)], mode=mode)
-    write_table(agg.period_summary(inc, cols), os.path.join(out_dir, TABLES.period), [_c(cols.period).desc()], mode=mode)
-    write_table(agg.weekly_summary(inc, cols), os.path.join(out_dir, TABLES.weekly), [_c(cols.week).desc()], mode=mode)
+    write_table(agg.crosstab_sales(totals, settings), os.path.join(out_dir, TABLES.crosstab_sales), [_c(key)], mode=mode, fmt=fmt)
+    write_table(agg.crosstab_units(totals, settings), os.path.join(out_dir, TABLES.crosstab_units), [_c(key)], mode=mode, fmt=fmt)
+    write_table(agg.year_summary(inc, cols), os.path.join(out_dir, TABLES.year), [_c(cols.year)], mode=mode, fmt=fmt)
+    write_table(agg.period_summary(inc, cols), os.path.join(out_dir, TABLES.period), [_c(cols.period).desc()], mode=mode, fmt=fmt)
+    write_table(agg.weekly_summary(inc, cols), os.path.join(out_dir, TABLES.weekly), [_c(cols.week).desc()], mode=mode, fmt=fmt)
 
 
 def sales_qa_report(
@@ -135,7 +137,7 @@ def sales_qa_report(
 
 
 def analytical_report(
-    raw: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, mode: str = "errorifexists"
+    raw: DataFrame, out_dir: str, settings: ReportSettings = DEFAULT, mode: str = "errorifexists", fmt: str = "parquet"
 ) -> DataFrame:
     """The business report: detail, analytical table, franchise summary and
     average price; returns the analytical table.
@@ -148,9 +150,9 @@ def analytical_report(
     weeks = observed_weeks(raw, cols)
     included = stage(periods.label_included(parse_sales_rows(raw, cols), settings, weeks_from=weeks), "included")
     detail = periods.sales_detail(included, settings)
-    write_table(detail, os.path.join(out_dir, TABLES.business_detail), _detail_order(settings), mode=mode)
+    write_table(detail, os.path.join(out_dir, TABLES.business_detail), _detail_order(settings), mode=mode, fmt=fmt)
     grain = stage(quality.quality_grain(periods.ensure_year(included, settings), settings), "grain")
-    _write_summaries(grain, out_dir, settings, qa=False, mode=mode)
+    _write_summaries(grain, out_dir, settings, qa=False, mode=mode, fmt=fmt)
     return growth.analytical_table(grain, settings)
 
 
@@ -224,23 +226,23 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sales_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_qa_report(_raw(spark, data_dir), run_dir(spark, "sales_qa_report", data_dir))
+    return publish(spark, job_dir(spark, "sales_qa_report", data_dir), lambda folder: sales_qa_report(_raw(spark, data_dir), folder))
 
 
 def run_analytical_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytical_report(_raw(spark, data_dir), run_dir(spark, "analytical_report", data_dir))
+    return publish(spark, job_dir(spark, "analytical_report", data_dir), lambda folder: analytical_report(_raw(spark, data_dir), folder))
 
 
 def run_forecast_input_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_input_export(_raw(spark, data_dir), run_dir(spark, "forecast_input_export", data_dir))
+    return publish(spark, job_dir(spark, "forecast_input_export", data_dir), lambda folder: forecast_input_export(_raw(spark, data_dir), folder))
 
 
 def run_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_report(_raw(spark, data_dir), run_dir(spark, "forecast_report", data_dir))
+    return publish(spark, job_dir(spark, "forecast_report", data_dir), lambda folder: forecast_report(_raw(spark, data_dir), folder))
 
 
 def run_forecast_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_row_check(_raw(spark, data_dir), run_dir(spark, "forecast_report", data_dir))
+    return publish(spark, job_dir(spark, "forecast_report", data_dir), lambda folder: forecast_row_check(_raw(spark, data_dir), folder))
 
 
 def run_series_as_input(spark: SparkSession, data_dir: str) -> DataFrame:

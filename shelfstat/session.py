@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,23 +40,12 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A folder for one job over one source, stable across reruns.
 
     Reruns over the same source find the same folder, so streaming queries
-    resume from their checkpoints; report tables go to a new ``run_dir``
-    inside it on every run.
+    resume from their checkpoints and report tables are published in one place.
     """
     tag = hashlib.sha1(qualified(spark, source).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "shelfstat", job, tag)
 
 
-def run_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A new folder for one run of a job, inside that job's folder.
-
-    Report tables go here, so a run never replaces or removes what an
-    earlier run wrote; runs sort by their start time.
-    """
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return os.path.join(job_dir(spark, job, source), f"run-{stamp}-{uuid.uuid4().hex[:8]}")
-
-
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 

@@ -2,9 +2,9 @@
 
 A workbook is a zip of XML parts. Each file is decoded whole by one Python
 task (``mapInPandas``), so parallelism is per file and a task holds one file
-at a time; sheet rows stream out of ``iterparse`` in bounded chunks. Values
-come out as text, as the sheet stores them, and typing is left to the
-cleaning expressions:
+at a time. A sheet is read through once to see that it is whole; then its rows
+stream out in bounded chunks. Values come out as text, as the sheet stores
+them, and typing is left to the cleaning expressions:
 
 - shared and inline strings as written (rich-text runs joined);
 - numbers as their stored literal; date-formatted numbers as yyyy-mm-dd in
@@ -54,9 +54,11 @@ def normalize_header(name: str | None) -> str | None:
     return name.strip().lower().replace(" ", "_").replace("$", "usd")
 
 
-def decoded_schema(columns: tuple[str, ...] = SALES_SHEET_COLUMNS) -> T.StructType:
+def decoded_schema(columns: tuple[str, ...] = SALES_SHEET_COLUMNS, rest: str | None = None) -> T.StructType:
     fields = [T.StructField("kind", T.StringType()), T.StructField("path", T.StringType()), T.StructField("row", T.IntegerType())]
     fields += [T.StructField(c, T.StringType()) for c in columns]
+    if rest:
+        fields.append(T.StructField(rest, T.MapType(T.StringType(), T.StringType())))
     fields += [T.StructField("sheets", T.ArrayType(T.StringType())), T.StructField("error", T.StringType())]
     return T.StructType(fields)
 
@@ -205,40 +207,51 @@ class Workbook:
                 elem.clear()
 
 
-def decode_file(path: str, content: bytes, sheet: str, columns: tuple[str, ...]) -> Iterator[pd.DataFrame]:
+def decode_file(path: str, content: bytes, sheet: str, columns: tuple[str, ...], rest: str | None = None) -> Iterator[pd.DataFrame]:
     """Records of one file: its sheet rows, or one record saying why not.
 
     A file whose sheet breaks off is unreadable as a whole and gives no rows.
     """
-    names = ["kind", "path", "row", *columns, "sheets", "error"]
+    names = decoded_schema(columns, rest).names
+
+    def problem(kind: str, sheets: list[str] | None, message: str) -> pd.DataFrame:
+        record = dict.fromkeys(names) | {"kind": kind, "path": path, "sheets": sheets, "error": f"{path}: {message}"}
+        return pd.DataFrame([[record[name] for name in names]], columns=names)
+
     try:
         book = Workbook(content)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError) as exc:
-        yield pd.DataFrame([[KIND_UNREADABLE, path, None, *([None] * len(columns)), None, f"{path}: {exc}"]], columns=names)
+        if sheet in book.sheet_names():
+            for _ in book.rows(sheet):
+                pass
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, IndexError, ET.ParseError, ValueError) as exc:
+        yield problem(KIND_UNREADABLE, None, str(exc))
         return
     if sheet not in book.sheet_names():
-        msg = f"{path}: no sheet named {sheet!r} (sheets: {', '.join(book.sheet_names())})"
-        yield pd.DataFrame([[KIND_MISSING_SHEET, path, None, *([None] * len(columns)), book.sheet_names(), msg]], columns=names)
+        message = f"no sheet named {sheet!r} (sheets: {', '.join(book.sheet_names())})"
+        yield problem(KIND_MISSING_SHEET, book.sheet_names(), message)
         return
-    try:
-        frames = list(_sheet_frames(book, path, sheet, columns, names))
-    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, IndexError, ET.ParseError, ValueError) as exc:
-        frames = [pd.DataFrame([[KIND_UNREADABLE, path, None, *([None] * len(columns)), None, f"{path}: {exc}"]], columns=names)]
-    yield from frames
+    yield from _sheet_frames(book, path, sheet, columns, rest, names)
 
 
-def _sheet_frames(book: Workbook, path: str, sheet: str, columns: tuple[str, ...], names: list[str]) -> Iterator[pd.DataFrame]:
+def _sheet_frames(
+    book: Workbook, path: str, sheet: str, columns: tuple[str, ...], rest: str | None, names: list[str]
+) -> Iterator[pd.DataFrame]:
     positions: dict[str, int] | None = None
+    others: dict[str, int] = {}
     batch = []
     for number, values in book.rows(sheet):
         if positions is None:
             positions = {}
             for idx, name in sorted(values.items()):
                 key = normalize_header(name)
-                if key in columns and key not in positions:
+                if key is not None and key not in positions:
                     positions[key] = idx
+            others = {key: idx for key, idx in positions.items() if key not in columns}
             continue
-        batch.append([KIND_ROW, path, number, *[values.get(positions[c]) if c in positions else None for c in columns], None, None])
+        cells = [values.get(positions[c]) if c in positions else None for c in columns]
+        if rest:
+            cells.append({key: values[idx] for key, idx in others.items() if values.get(idx) is not None})
+        batch.append([KIND_ROW, path, number, *cells, None, None])
         if len(batch) >= CHUNK_ROWS:
             yield pd.DataFrame(batch, columns=names)
             batch = []
@@ -252,21 +265,23 @@ def decode_workbooks(
     columns: tuple[str, ...] = SALES_SHEET_COLUMNS,
     path_col: str = "path",
     content_col: str = "content",
+    rest: str | None = None,
 ) -> DataFrame:
     """One pass over workbook files: sheet rows plus one record per bad file.
 
     ``files`` has one row per file with its path and bytes, such as
     ``spark.read.format("binaryFile").load(folder)`` or a table of files.
     ``kind`` tells rows ('row') from files lacking the sheet ('missing_sheet')
-    or unreadable ones ('unreadable').
+    or unreadable ones ('unreadable'). With ``rest``, a map column of that name
+    holds the cells of all further header columns; empty ones have no entry.
     """
-    schema = decoded_schema(columns)
+    schema = decoded_schema(columns, rest)
     names = [f.name for f in schema.fields]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf[path_col], pdf[content_col]):
-                for out in decode_file(path, bytes(content), sheet, columns):
+                for out in decode_file(path, bytes(content), sheet, columns, rest):
                     yield out[names]
 
     return files.select(path_col, content_col).mapInPandas(decode, schema)
@@ -295,17 +310,17 @@ def typed_year(c: F.Column) -> F.Column:
     return F.when(v == F.floor(v), v.try_cast(T.IntegerType())).otherwise(F.lit(None).cast(T.IntegerType()))
 
 
-def sales_rows(rows: DataFrame) -> DataFrame:
-    """Workbook rows as a raw sales feed: no path or row, year as an integer."""
+def sales_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """Workbook rows as a raw sales feed: year as an integer, no row number, and no path unless it is to be kept."""
     return rows.select(
-        "week_end", "week", "franchise", "sku", "st_units", "st_retail_usd", typed_year(F.col("year")).alias("year")
+        *keep, "week_end", "week", "franchise", "sku", "st_units", "st_retail_usd", typed_year(F.col("year")).alias("year")
     )
 
 
 def workbook_sheets(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """(path, sheets): every file's sheet names in workbook order.
 
-    Reads only each file's directory and workbook part, not its sheets.
+    Reads each file's workbook part, shared strings and styles, not its sheets.
     """
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("sheets", T.ArrayType(T.StringType())), T.StructField("error", T.StringType())])
 
