@@ -9,7 +9,10 @@ with a continuous piecewise-linear trend, up to 25 changepoints s_j spread
 over the first 80% of each series' points, yearly Fourier terms (period
 365.25 days, order 10) and weekly ones (period 7 days, order 3). Priors:
 k, m ~ N(0, 5^2), delta ~ Laplace(0, 0.05), Fourier weights ~ N(0, 10^2),
-noise sigma ~ half-N(0, 0.5^2). The fit is the posterior mode: the best
+noise sigma ~ half-N(0, 0.5^2). The weekly term averages 0 over the observed
+dates, so the trend carries the level of a series that reports on one weekday.
+Values that are not finite count as observations but don't take part in the
+fit. The fit is the posterior mode: the best
 weights for a given noise, found exactly, alternate with the closed-form noise
 update until no fitted value moves.
 
@@ -25,6 +28,7 @@ Work split:
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -46,18 +50,22 @@ SIGMA_PRIOR = 0.5
 SIGMA_FLOOR = 1e-3
 # Stop when no fitted value (in units of the series' largest |y|) moves more.
 TOLERANCE = 1e-9
+#: 52 whole weeks.
+YEAR_DAYS = 364
 
 # Parameter array layout (0-based):
 #   0 y_scale, 1 start (days since 1970-01-01), 2 span_days, 3 k, 4 m,
 #   5 changepoint count, 6 yearly order, 7 weekly order,
 #   then MAX_CHANGEPOINTS changepoints (scaled time), MAX_CHANGEPOINTS deltas,
-#   2 * YEARLY_ORDER yearly weights (sin, cos per order), 2 * WEEKLY_ORDER weekly.
+#   2 * YEARLY_ORDER yearly weights (sin, cos per order), 2 * WEEKLY_ORDER weekly,
+#   and the mean of the weekly waves over the observed dates, which the trend holds.
 HEADER = 8
 CP_AT = HEADER
 DELTA_AT = CP_AT + MAX_CHANGEPOINTS
 YEARLY_AT = DELTA_AT + MAX_CHANGEPOINTS
 WEEKLY_AT = YEARLY_AT + 2 * YEARLY_ORDER
-PARAMS_LEN = WEEKLY_AT + 2 * WEEKLY_ORDER
+WEEKLY_MEAN_AT = WEEKLY_AT + 2 * WEEKLY_ORDER
+PARAMS_LEN = WEEKLY_MEAN_AT + 1
 
 FIT_SCHEMA = T.StructType(
     [
@@ -93,7 +101,8 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
 def fit_one(days: np.ndarray, y: np.ndarray, yearly: bool = True, weekly: bool = True) -> list[float]:
     """Posterior-mode parameters of one series, in the fixed array layout.
 
-    ``days`` are whole days since 1970-01-01, sorted ascending and distinct.
+    ``days`` are whole days since 1970-01-01, sorted ascending and distinct;
+    ``y`` is finite.
     """
     n = len(days)
     start = float(days[0])
@@ -160,9 +169,17 @@ def fit_one(days: np.ndarray, y: np.ndarray, yearly: bool = True, weekly: bool =
     out[DELTA_AT : DELTA_AT + n_cp] = deltas
     out[YEARLY_AT : YEARLY_AT + 2 * yo] = yearly_w
     out[WEEKLY_AT : WEEKLY_AT + 2 * wo] = weekly_w
+    out[WEEKLY_MEAN_AT] = np.mean(_fourier(days.astype(float), WEEKLY_PERIOD, wo) @ weekly_w)
+    out[4] += out[WEEKLY_MEAN_AT]
     return out.tolist()
 
 
+def fit_finite(days: np.ndarray, y: np.ndarray, yearly: bool = True, weekly: bool = True) -> list[float] | None:
+    """``fit_one`` over the finite values; None when fewer than two are left."""
+    finite = np.isfinite(y)
+    return fit_one(days[finite], y[finite], yearly, weekly) if finite.sum() >= 2 else None
+
+
 def _sparse_weights(a: np.ndarray, c: np.ndarray, penalty: float, sparse: slice, start: np.ndarray) -> np.ndarray:
     """The minimum of ``b'ab / 2 - c'b + penalty * sum(|b[sparse]|)``, beginning at ``start``.
 
@@ -216,7 +233,7 @@ def predict_one(params: list[float] | np.ndarray, days: np.ndarray) -> dict[str,
     trend = p[4] + p[3] * t
     trend = trend + np.maximum(t[:, None] - p[CP_AT:DELTA_AT][None, :], 0.0) @ p[DELTA_AT:YEARLY_AT]
     yearly = _fourier(days, YEARLY_PERIOD, YEARLY_ORDER) @ p[YEARLY_AT:WEEKLY_AT]
-    weekly = _fourier(days, WEEKLY_PERIOD, WEEKLY_ORDER) @ p[WEEKLY_AT:PARAMS_LEN]
+    weekly = _fourier(days, WEEKLY_PERIOD, WEEKLY_ORDER) @ p[WEEKLY_AT:WEEKLY_MEAN_AT] - p[WEEKLY_MEAN_AT]
     scale = p[0]
     out = {"trend": scale * trend}
     out["weekly"] = scale * weekly if p[7] > 0 else np.full(len(days), np.nan)
@@ -242,10 +259,8 @@ def _fit_group(pdf: pd.DataFrame, yearly: bool, weekly: bool) -> pd.DataFrame:
     days = _days(pdf["ds"])
     y = pdf["y"].to_numpy(dtype=float)
     n = len(pdf)
-    if n >= 2:
-        params, status = fit_one(days, y, yearly, weekly), "ok"
-    else:
-        params, status = None, "too_few_points"
+    params = fit_finite(days, y, yearly, weekly)
+    status = "too_few_points" if params is None else "ok"
     return pd.DataFrame(
         {
             "ID": [pdf["ID"].iloc[0]],
@@ -297,7 +312,7 @@ def components(rows: DataFrame, fits: DataFrame, keep: list[str]) -> DataFrame:
     for i in range(1, YEARLY_ORDER + 1):
         angle = F.lit(2.0 * math.pi * i / YEARLY_PERIOD) * day
         yearly = yearly + _p(YEARLY_AT + 2 * i - 2) * F.sin(angle) + _p(YEARLY_AT + 2 * i - 1) * F.cos(angle)
-    weekly = F.lit(0.0)
+    weekly = -_p(WEEKLY_MEAN_AT)
     for i in range(1, WEEKLY_ORDER + 1):
         angle = F.lit(2.0 * math.pi * i / WEEKLY_PERIOD) * day
         weekly = weekly + _p(WEEKLY_AT + 2 * i - 2) * F.sin(angle) + _p(WEEKLY_AT + 2 * i - 1) * F.cos(angle)
@@ -346,8 +361,9 @@ def _forecast_group(
             "y": np.concatenate([pdf["y"].to_numpy(dtype=float), np.full(len(future), np.nan)]),
         }
     )
-    if n >= 2:
-        comp = predict_one(fit_one(days, pdf["y"].to_numpy(dtype=float), yearly, weekly), all_days)
+    params = fit_finite(days, pdf["y"].to_numpy(dtype=float), yearly, weekly)
+    if params is not None:
+        comp = predict_one(params, all_days)
         for name in COMPONENTS:
             out[name] = comp[name]
     else:
@@ -387,6 +403,91 @@ def fit_and_forecast(
     )
 
 
+def per_series(series: DataFrame, function, schema: str) -> DataFrame:
+    """One row per ID from ``function(days, y)``, which gets a series' whole days since 1970-01-01 and its values.
+
+    A group is one series, bounded by the days that it spans.
+    """
+
+    def one(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        found = function(_days(pdf["ds"]), pdf["y"].to_numpy(dtype=float))
+        return pd.DataFrame([[pdf["ID"].iloc[0], *found]], columns=["ID", *names])
+
+    spark = series.sparkSession
+    names = [part.split()[0] for part in schema.split(", ")]
+    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    known = series.where(F.col("ds").isNotNull() & F.col("y").isNotNull() & F.col("ID").isNotNull())
+    return known.repartition(spread, "ID").groupBy("ID").applyInPandas(one, f"ID string, {schema}")
+
+
+def _date(day: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
+
+
+def backtest(series: DataFrame, holdout_days: int = 91) -> DataFrame:
+    """Errors of the forecast over each series' last days, from a fit that never saw them.
+
+    ``naive_mae`` is the error of repeating the last value before the cutoff.
+    """
+
+    def one(days: np.ndarray, y: np.ndarray) -> list:
+        cutoff = days[-1] - holdout_days
+        known = days <= cutoff
+        params = fit_finite(days[known], y[known])
+        ahead, actual = days[~known], y[~known]
+        mae = None if params is None else float(np.mean(np.abs(actual - predict_one(params, ahead)["yhat"])))
+        naive = float(np.mean(np.abs(actual - y[known][-1]))) if known.any() else None
+        return [_date(cutoff), int(known.sum()), len(ahead), mae, naive]
+
+    return per_series(series, one, "cutoff date, n_train long, n_test long, mae double, naive_mae double")
+
+
+def underlying_trend(series: DataFrame) -> DataFrame:
+    """Each series' trend at both ends, its growth over the last 52 weeks, and when its season peaks."""
+
+    def one(days: np.ndarray, y: np.ndarray) -> list:
+        params = fit_finite(days, y)
+        if params is None:
+            return [None] * 4
+        fitted, last = predict_one(params, days), days[-1]
+        before = float(predict_one(params, np.array([last - YEAR_DAYS]))["trend"][0])
+        growth = float(fitted["trend"][-1]) / before - 1 if days[0] <= last - YEAR_DAYS and before > 0 else None
+        recent = days > last - YEAR_DAYS
+        # Equal terms differ by rounding only, and the earliest of them counts.
+        peak = int(np.argmax(np.round(fitted["yearly"][recent] / params[0], 9)))
+        return [float(fitted["trend"][0]), float(fitted["trend"][-1]), growth, _date(days[recent][peak])]
+
+    return per_series(series, one, "Trend_First double, Trend_Last double, Yearly_Growth double, Season_High date")
+
+
+def outlook(series: DataFrame, weeks: int = 52) -> DataFrame:
+    """The sum of each weekly series' last weeks beside the forecast sum of as many to come."""
+
+    def one(days: np.ndarray, y: np.ndarray) -> list:
+        last, params = days[-1], fit_finite(days, y)
+        now = float(y[days > last - 7 * weeks].sum())
+        ahead = None if params is None else float(predict_one(params, last + 7 * np.arange(1, weeks + 1))["yhat"].sum())
+        growth = (ahead - now) / now if ahead is not None and now != 0 else None
+        return [_date(last), now, ahead, growth]
+
+    return per_series(series, one, "last_week date, Last_Units double, Next_Units double, Outlook_Growth double")
+
+
+def unusual_points(series: DataFrame, spreads: float = 3.0, least: float = 1.0, least_points: int = 10) -> DataFrame:
+    """Observed values further from their fit than ``spreads`` times what is usual for the series.
+
+    The spread is the root of the mean squared deviation over all points of
+    the series. Shorter series than ``least_points`` have no rows.
+    """
+    fitted = fit_and_forecast(series, 0).select("ID", "ds", "y", "yhat", (F.col("y") - F.col("yhat")).alias("deviation"))
+    whole = Window.partitionBy("ID")
+    spread = F.sqrt(F.avg(F.col("deviation") * F.col("deviation")).over(whole))
+    judged = fitted.withColumns({"spread": spread, "_points": F.count("*").over(whole)})
+    far = (F.abs("deviation") > spreads * F.col("spread")) & (F.abs("deviation") > least)
+    return judged.where(far & (F.col("_points") >= least_points)).drop("_points")
+
+
 def forecast_dates(series: DataFrame, horizon_days: int = 365) -> DataFrame:
     """Observed dates plus ``horizon_days`` daily dates after each ID's last.
 

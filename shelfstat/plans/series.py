@@ -1,7 +1,6 @@
 """Jobs over model-ready weekly (or daily) series: ``unit_series``.
 
-Fits run once per series inside one grouped Spark job; forecasts and
-fitted values are built-in expressions over the parameter table.
+Each series is fitted and evaluated in one task of a grouped Spark job.
 """
 
 from __future__ import annotations
@@ -50,3 +49,13 @@ def run_weekly_forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame
     """Next year's forecast on each series' own reporting weekdays."""
     out = forecast.fit_and_forecast(series_rows(spark, data_dir), HORIZON_DAYS, reporting_weekdays_only=True)
     return out.select("ID", "ds", "Index", *forecast.COMPONENTS)
+
+
+def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast errors over every series' last quarter, beside those of repeating its last value."""
+    return forecast.backtest(series_rows(spark, data_dir))
+
+
+def run_underlying_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each series grows once its seasons are taken out, and when its season peaks."""
+    return forecast.underlying_trend(series_rows(spark, data_dir))

@@ -55,8 +55,12 @@ def clean_stream(stream: DataFrame, settings: ReportSettings = DEFAULT) -> DataF
 
 
 def distinct_rows(parsed: DataFrame) -> DataFrame:
-    """Drop copies of whole rows; the state keeps a 256-bit digest of each distinct row."""
-    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in parsed.columns]), {"ignoreNullFields": "false"})
+    """Drop copies of whole rows; the state keeps a 256-bit digest of each distinct row.
+
+    Adding 0 turns a negative zero into a plain one, which counts as equal.
+    """
+    fields = [F.col(f"`{f.name}`") + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f"`{f.name}`") for f in parsed.schema.fields]
+    row = F.to_json(F.struct(*[field.alias(name) for field, name in zip(fields, parsed.columns)]), {"ignoreNullFields": "false"})
     return parsed.withColumn("_row", F.unhex(F.sha2(row, 256))).dropDuplicates(["_row"]).drop("_row")
 
 

@@ -162,3 +162,58 @@ def test_fit_has_converged(monkeypatch):
     monkeypatch.setattr(forecast, "TOLERANCE", 0.0)
     longer = forecast.predict_one(forecast.fit_one(days, y, True, True), days)["yhat"]
     assert np.abs(fitted - longer).max() < 1e-6 * y.max()
+
+
+def test_values_that_are_not_finite_stop_no_fit(spark, series):
+    odd = [("flat", weekly(104), float("nan")), ("line", weekly(104), float("inf")), ("lost", weekly(0), float("nan")), ("lost", weekly(1), 3.0)]
+    with_odd = series.where("ID in ('flat', 'line', 'season')").union(spark.createDataFrame(odd, "ID string, ds date, y double"))
+    fits = {r["ID"]: r for r in fc.fit_series(with_odd).collect()}
+    assert {name: (r["n"], r["status"]) for name, r in fits.items()} == {
+        "flat": (105, "ok"), "line": (105, "ok"), "season": (104, "ok"), "lost": (2, "too_few_points")
+    }
+    plain = {r["ID"]: r["params"] for r in fc.fit_series(series.where("ID in ('flat', 'line', 'season')")).collect()}
+    assert all(fits[name]["params"] == params for name, params in plain.items())
+    assert fc.fit_and_forecast(with_odd, 3).where("yhat is null").select("ID").distinct().collect()[0][0] == "lost"
+
+
+def test_trend_carries_the_level_of_weekly_series(actuals):
+    for name, level in (("season", 200.0), ("bend", None), ("daily", None)):
+        assert abs(sum(r["weekly"] for r in actuals[name])) < 1e-6 * len(actuals[name])
+        if level:
+            assert all(abs(r["trend"] - level) < 12 for r in actuals[name])
+
+
+def test_backtest_never_sees_the_held_out_values(spark):
+    rows = [(name, weekly(i), y(i)) for i in range(104) for name, y in {
+        "flat": lambda i: 100.0, "line": lambda i: 50.0 + 2 * i, "jump": lambda i: 100.0 if i < 91 else 200.0
+    }.items()] + [("short", weekly(0), 1.0), ("short", weekly(20), 4.0), ("single", START, 5.0)]
+    found = {r["ID"]: r for r in fc.backtest(spark.createDataFrame(rows, "ID string, ds date, y double")).collect()}
+    assert (found["flat"]["n_train"], found["flat"]["n_test"], found["flat"]["cutoff"]) == (91, 13, weekly(90))
+    assert found["flat"]["mae"] < 0.1 and found["flat"]["naive_mae"] == 0
+    assert abs(found["jump"]["mae"] - 100) < 0.1 and found["jump"]["naive_mae"] == 100
+    assert found["line"]["mae"] < 0.05 * 256 and found["line"]["naive_mae"] == 14
+    assert tuple(found["short"])[2:] == (1, 1, None, 3.0) and tuple(found["single"])[2:] == (0, 1, None, None)
+
+
+def test_underlying_trend_without_seasons(series):
+    found = {r["ID"]: r for r in fc.underlying_trend(series).collect()}
+    assert abs(found["flat"]["Trend_First"] - 100) < 2 and abs(found["flat"]["Yearly_Growth"]) < 0.02
+    for name, first, last in (("line", 50, 256), ("gaps", 50, 254)):
+        assert abs(found[name]["Trend_First"] - first) < 13 and abs(found[name]["Trend_Last"] - last) < 13
+    peak = (found["season"]["Season_High"] - START).days % 365.25
+    assert abs(peak - 365.25 / 4) < 21
+    assert tuple(found["single"])[1:] == (None, None, None, None)
+
+
+def test_outlook_and_unusual_points(spark):
+    rows = [(name, weekly(i), y(i)) for i in range(104) for name, y in {
+        "flat": lambda i: 100.0, "line": lambda i: 50.0 + 2 * i, "peak": lambda i: 300.0 if i == 50 else 100.0, "zero": lambda i: 0.0
+    }.items()] + [("single", START, 5.0)]
+    series = spark.createDataFrame(rows, "ID string, ds date, y double")
+    found = {r["ID"]: r for r in fc.outlook(series).collect()}
+    assert abs(found["flat"]["Next_Units"] - 5200) < 5.2 and found["flat"]["Last_Units"] == 5200
+    expected = sum(50 + 2 * i for i in range(104, 156))
+    assert abs(found["line"]["Next_Units"] - expected) < 0.1 * expected
+    assert found["zero"]["Outlook_Growth"] is None and tuple(found["single"])[1:] == (START, 5.0, None, None)
+    odd = fc.unusual_points(series).collect()
+    assert [(r["ID"], r["ds"]) for r in odd] == [("peak", weekly(50))] and odd[0]["deviation"] > 100

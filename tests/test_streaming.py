@@ -116,3 +116,19 @@ def test_quality_lines_cover_the_rows_they_count(spark, scratch):
         seen += sheet(spark).count()
         lines = {r[0]: r[1] for r in stream.stream_quality_summary(source(spark, landing), out, SETTINGS).collect()}
         assert lines["Duplicate rows removed"] == str(seen - clean_sell_through(sheet(spark)).count())
+
+
+def test_negative_zero_is_no_new_row(spark, scratch):
+    """A return of nothing may be written as -0; the rows are made up for the test."""
+    rows = [("2024-01-07", "W", "A", "s", units, sales) for units, sales in (("0", "5"), ("-0", "5"), ("3", "0"), ("3", "-0.0"))]
+    landing = os.path.join(scratch, "landing")
+    spark.createDataFrame(rows, sheet(spark).schema).write.parquet(os.path.join(landing, "part"))
+    batch = clean_sell_through(spark.read.parquet(os.path.join(landing, "part")))
+    assert batch.count() == 2
+    assert stream.stream_clean_rows(source(spark, landing), f"{scratch}/clean", SETTINGS).count() == 2
+    totals = stream.stream_weekly_totals(source(spark, landing), f"{scratch}/totals", SETTINGS).collect()
+    assert [(r["Units"], r["Sales"]) for r in totals] == [(3.0, 5.0)]
+    table = stream.stream_analytical_table(source(spark, landing), f"{scratch}/table", SETTINGS).collect()
+    assert [(r["TTM_Units"], r["TTM_Sales"]) for r in table] == [(3.0, 5.0)]
+    lines = {r[0]: r[1] for r in stream.stream_quality_summary(source(spark, landing), f"{scratch}/quality", SETTINGS).collect()}
+    assert (lines["Duplicate rows removed"], lines["Overall Units (included)"]) == ("2", "3")
