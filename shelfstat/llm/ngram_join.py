@@ -5,7 +5,8 @@ similarity of their sets reaches a percentage. All sets are put in one order,
 rarest shingle first; two similar sets must then share a shingle among the
 first few of each, the prefix. Texts that meet on a prefix shingle are compared
 only if their lengths, the places of that shingle and a parity sketch of the
-remaining shingles allow enough overlap, and each such pair is counted once.
+remaining shingles allow enough overlap. However many shingles two texts meet
+on, their sets are compared once.
 """
 
 from __future__ import annotations
@@ -26,56 +27,67 @@ from shelfstat.sources.tables import table_path
 
 #: Least similarity in percent.
 SIMILARITY = 80
-#: Slots of the table of shingle frequencies (8 MB), a power of two. It only sets the order of
-#: the shingles: with fewer slots for a corpus more pairs are looked at, and the links are the same.
-SLOTS = 1 << 23
-_PIECE = 1 << 16
+#: Least and most slots of the table of shingle frequencies, powers of two; a slot takes a byte.
+#: The table grows with the corpus, so that rare shingles stay apart from common ones. Its size only
+#: sets the order of the shingles: beyond the most, more pairs are looked at, and the links are the same.
+SLOTS = (1 << 20, 1 << 26)
+#: Bytes of text for each slot.
+SLOT_BYTES = 12
+_PIECE = 1 << 18
 #: Bits of the filter that keeps texts without a partner out of the comparison.
 _FILTER_BITS = 1 << 22
 _SKETCH = ["s0", "s1", "s2", "s3"]
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
+def _slots(shingles: np.ndarray, slots: int) -> np.ndarray:
+    return (shingles >> np.uint64(20)).astype(np.int64) & (slots - 1)
 
 
 def shingle_ranks(texts: DataFrame) -> np.ndarray:
     """How common the shingles of each slot are in ``texts(text)``, in quarters of a doubling.
 
-    Counts of all texts are added up on the executors, one piece of the table at a time.
+    Counts of all texts are added up on the executors, one piece of the table
+    at a time. A task counts to 255 in each slot, which is common enough.
     """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = min(max(SLOTS[0], 1 << (size // SLOT_BYTES).bit_length()), SLOTS[1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros(SLOTS, np.uint32), [], 0
+        total, waiting, held = np.zeros(slots, np.uint8), [], 0
+
+        def add_up() -> None:
+            found, times = np.unique(np.concatenate(waiting), return_counts=True)
+            total[found] = np.minimum(total[found] + times, 255)
+
         for batch in batches:
             for shingles in shingle_sets(each_text(batch["text"])):
-                waiting.append(_slots(shingles))
+                waiting.append(_slots(shingles, slots))
                 held += len(shingles)
-                if held > SLOTS // 8:
-                    total += np.bincount(np.concatenate(waiting), minlength=SLOTS).astype(np.uint32)
+                if held > 1 << 20:
+                    add_up()
                     waiting, held = [], 0
         if held:
-            total += np.bincount(np.concatenate(waiting), minlength=SLOTS).astype(np.uint32)
-        for piece in range(SLOTS // _PIECE):
-            yield _piece(piece, total[piece * _PIECE : (piece + 1) * _PIECE])
+            add_up()
+        for start in range(0, slots, _PIECE):
+            yield _piece(start, total[start : start + _PIECE])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"].to_pylist()):
-                totals[piece] = totals.get(piece, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.uint64)
-        for piece, counts in totals.items():
-            yield _piece(piece, np.floor(4 * np.log2(counts + 1.0)).astype(np.uint8))
-
-    form = "piece int, counts binary"
-    ranks = np.zeros(SLOTS, np.uint8)
-    for row in texts.mapInArrow(count, form).repartition("piece").mapInArrow(add, form).collect():
-        ranks[row["piece"] * _PIECE : (row["piece"] + 1) * _PIECE] = np.frombuffer(zlib.decompress(row["counts"]), np.uint8)
+            for start, counts in zip(batch["start"].to_pylist(), batch["counts"].to_pylist()):
+                totals[start] = totals.get(start, 0) + np.frombuffer(zlib.decompress(counts), np.uint8).astype(np.uint32)
+        for start, counts in totals.items():
+            yield _piece(start, np.floor(4 * np.log2(counts + 1.0)).astype(np.uint8))
+
+    form = "start long, counts binary"
+    ranks = np.zeros(slots, np.uint8)
+    for row in texts.mapInArrow(count, form).repartition("start").mapInArrow(add, form).collect():
+        ranks[row["start"] : row["start"] + _PIECE] = np.frombuffer(zlib.decompress(row["counts"]), np.uint8)
     return ranks
 
 
-def _piece(piece: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "counts": pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())})
+def _piece(start: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"start": pa.array([start], pa.int64()), "counts": pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())})
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -99,7 +111,7 @@ def _prefixes(texts: DataFrame, similarity: int) -> DataFrame:
             sizes, digests, sketches, prefixes = [], [], [], []
             for shingles in shingle_sets(each_text(batch["text"])):
                 size = len(shingles)
-                ordered = np.argsort(table[_slots(shingles)], kind="stable")
+                ordered = np.argsort(table[_slots(shingles, len(table))], kind="stable")
                 prefix = ordered[: size - (size * similarity + 99) // 100 + 1]
                 sizes.append(size)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if size else None)
@@ -201,7 +213,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     leaders = met.groupBy("shingle").agg(F.min(F.struct("place", "id", "n_shingles", *_SKETCH)).alias("first")).select("shingle", "first.*")
     by_leader = met.alias("x").join(leaders.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") != F.col("y.id")) & _may_link("x", "y", similarity))
-    links = stage(_verified(stage(_pairs(by_leader), "leader-pairs"), texts, similarity), "leader-links")
+    compared = stage(_pairs(by_leader), "leader-pairs")
+    links = stage(_verified(compared, texts, similarity), "leader-links")
 
     groups = stage(connected_components(links), "leader-groups")
     grouped = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -209,7 +222,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         grouped.alias("y"),
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", similarity),
     )
-    more = _verified(stage(_pairs(across), "remaining-pairs"), texts, similarity)
+    more = _verified(stage(_pairs(across).join(compared, ["a", "b"], "left_anti"), "remaining-pairs"), texts, similarity)
     components = connected_components(links.union(more).union(same))
     return described.join(components, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
