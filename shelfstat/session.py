@@ -53,7 +53,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     prune columns and push filters into the scan, and a lost executor costs
     a re-read of files, not a recomputation of the shuffles above them.
     Each call writes a new folder, so concurrent runs never collide.
+
+    Spark removes the shuffle files of earlier steps when the driver's JVM
+    finds that nothing refers to them any more. A driver with memory to spare
+    may not look for half an hour, so a job of many steps would fill the
+    executors' disks; it is asked to look after every step.
     """
     path = os.path.join(shared_dir(df.sparkSession), "shelfstat", "staged", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.parquet(path)
