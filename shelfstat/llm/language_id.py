@@ -51,7 +51,8 @@ def language_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("hash", F.xxhash64("text")).withColumn("place", F.pmod("hash", F.lit(1 << 30)))
     counts = rows.groupBy("lang").agg((F.lit(4.0 * sample_docs * (1 << 30)) / F.approx_count_distinct("hash")).alias("below"))
-    few = rows.join(counts, "lang").where("place < below").dropDuplicates(["lang", "hash"])
+    # One row for each language: the filter runs where the texts are read, before any of them is shuffled.
+    few = rows.join(F.broadcast(counts), "lang").where("place < below").dropDuplicates(["lang", "hash"])
     held = F.array_distinct(F.split(F.lower("text"), _NO_LETTERS))
     ranked = few.select("lang", "place", held.alias("words")).withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy("place", "words")))
     found = ranked.where(F.col("rank") <= sample_docs).select("lang", F.explode("words").alias("word")).where("word <> ''").groupBy("lang", "word").count()
