@@ -45,6 +45,8 @@ ASIDE_NAMES = frozenset(
     "notice notices pagination popup promo promoted promotion recommended related reply respond share sharing sidebar social sponsor sponsored subscribe widget "
     "footer masthead menu nav navigation toolbar topbar".split()
 )
+#: Of these, those that name an advert even where they stand on a paragraph.
+ADVERT_NAMES = frozenset("ad ads advert advertisement advertising promo promoted promotion sponsor sponsored".split())
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: Elements that hold whole articles or pages, as against blocks of text; the first is the page itself.
 BOXES = frozenset(["", *"article body center div fieldset html main section td".split()])
@@ -68,7 +70,7 @@ IMPLIED_ENDS = {
 }
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-z][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-z][^>]*>|[^<]+|<",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
@@ -101,12 +103,14 @@ class Piece(NamedTuple):
 def _is_aside(name: str, rest: str, in_article: bool) -> bool:
     if name in LEFT_OUT or (name == "header" and not in_article):
         return True
-    if name in ("html", "body") or "=" not in rest:
+    if name in ("html", "body") or name in INLINE or "=" not in rest:
         return False
     given = {key.lower(): "".join(value).lower().split() for key, *value in _ATTRIBUTE.findall(rest)}
-    if name in HEADINGS or name in INLINE:
+    if name in HEADINGS:
         given.pop("id", None)  # the target of a link to this place
     names = {n for key in ("class", "id", "role") for n in given.get(key, ())}
+    if name == "p":
+        return bool(names & ADVERT_NAMES)
     return bool(names & ASIDE_NAMES) or ("header" in names and not in_article)
 
 
@@ -128,19 +132,25 @@ def _around_article(elements: list[Element]) -> set[int]:
     return around
 
 
-def _end_implied(stack: list[int], elements: list[Element], name: str) -> None:
+def _close(stack: list[int], elements: list[Element], opened: Counter, keep: int) -> None:
+    """Close all but the first ``keep`` open elements."""
+    while len(stack) > keep:
+        opened[elements[stack.pop()].name] -= 1
+
+
+def _end_implied(stack: list[int], elements: list[Element], opened: Counter, name: str) -> None:
     """Close the open elements that a start tag ends, as authors may leave out their end tags."""
     if elements[stack[-1]].name == "head" and name not in HEAD_TAGS:
-        stack.pop()
+        _close(stack, elements, opened, len(stack) - 1)
     ended, beyond = IMPLIED_ENDS.get(name, ((), ()))
     keep = len(stack)
-    for place in range(len(stack) - 1, 0, -1) if ended else ():
-        opened = elements[stack[place]].name
-        if opened in beyond:
+    for place in range(len(stack) - 1, 0, -1) if any(opened[x] for x in ended) else ():
+        inner = elements[stack[place]].name
+        if inner in beyond:
             break
-        if opened in ended:
+        if inner in ended:
             keep = place
-    del stack[keep:]
+    _close(stack, elements, opened, keep)
 
 
 def parsed(page: str) -> tuple[list[Element], list[Piece]]:
@@ -151,30 +161,36 @@ def parsed(page: str) -> tuple[list[Element], list[Piece]]:
     element opened since its start tag; one without a start tag closes nothing.
     End tags that authors may leave out are implied.
     """
-    elements, stack = [Element("", "", -1)], [0]
+    elements, stack, opened = [Element("", "", -1)], [0], Counter()
     found: list[tuple[str, str, int, int]] = []
+    # No tag begins after the last one has ended; looking for its end there would take a walk over the rest each time.
+    ended = page.rfind(">") + 1
+    page = page[:ended] + page[ended:].replace("<", "&lt;")
     for token in _TOKEN.finditer(page):
         name, inner = token["name"], stack[-1]
         if not name:
             text = token[0]
             if text[0] != "<" or text == "<":
                 if elements[inner].name == "head" and not text.isspace():
-                    stack.pop()
+                    _close(stack, elements, opened, len(stack) - 1)
                     inner = stack[-1]
                 found.append(("", html.unescape(text), inner, inner))
                 elements[inner].words += len(text.split())
             continue
         name = name.lower()
         if token["end"]:
-            if any(name == elements[number].name for number in reversed(stack)):
-                while elements[stack.pop()].name != name:
-                    pass
+            if opened[name]:
+                place = len(stack) - 1
+                while elements[stack[place]].name != name:
+                    place -= 1
+                _close(stack, elements, opened, place)
             found.append(("/" + name, "", inner, stack[-1]))
             continue
-        _end_implied(stack, elements, name)
+        _end_implied(stack, elements, opened, name)
         inner = stack[-1]
         if name not in VOID:
             stack.append(len(elements))
+            opened[name] += 1
             elements.append(Element(name, token["rest"], inner))
         found.append((name, "", inner, stack[-1]))
 
@@ -233,22 +249,26 @@ def whole_article(elements: list[Element], pieces: list[Piece], first: int, last
         places = [place for place, piece in enumerate(pieces) if piece.text.strip() and chosen(piece.element)]
         return min([first, *places[:1]]), max([last, *(place + 1 for place in places[-1:])])
 
-    def around(number: int) -> Iterator[int]:
-        while number > 0:
-            yield number
-            number = elements[number].parent
+    def outermost(chosen: Callable[[Element], bool]) -> list[int]:
+        """For each element the outermost chosen one that it is or stands in, else 0."""
+        outer = [0]
+        for number, element in enumerate(elements[1:], 1):
+            outer.append(outer[element.parent] or (number if chosen(element) else 0))
+        return outer
 
     for mark in ("article", "main"):
-        # The outermost one: an article may hold others, such as quoted ones.
-        articles = {([n for n in around(number) if elements[n].name == mark] or [0])[-1] for number in held} - {0}
+        # An article may hold others, such as quoted ones.
+        marked = outermost(lambda element: element.name == mark)
+        articles = {marked[number] for number in held} - {0}
         if articles:
-            return extended(lambda number: any(n <= number < elements[n].end for n in articles))
+            return extended(lambda number: marked[number] in articles)
 
     box = held[0]
     while elements[box].end <= held[-1] or elements[box].name not in BOXES:
         box = elements[box].parent
     if elements[box].name in ("", "html", "body"):
-        return extended(lambda number: number == box or any(elements[n].parent == box and elements[n].name in HEADINGS | {"p"} for n in around(number)))
+        direct = outermost(lambda element: element.parent == box and (element.name in HEADINGS or element.name == "p"))
+        return extended(lambda number: number == box or direct[number] > 0)
     beside = [n for n in range(elements[box].parent + 1, box) if elements[n].name == "h1" and elements[n].parent == elements[box].parent]
     start = beside[-1] if beside and not any(e.name == "h1" for e in elements[box : elements[box].end]) else box
     return extended(lambda number: start <= number < elements[box].end)
@@ -288,9 +308,15 @@ def scores_from(counts: dict[str, tuple[int, int]]) -> RegionScores:
 
 
 def learn_scores(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> RegionScores:
-    """Scores from at most ``sample_pages`` pages that mark their article, those with the lowest hashes."""
+    """Scores from at most ``sample_pages`` pages that mark their article, those with the lowest hashes.
+
+    The pages are counted first, so that only a few times as many as are
+    wanted are sorted.
+    """
     marked = pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    sample = marked.withColumn("place", F.xxhash64("html")).orderBy("place").limit(sample_pages).select("html")
+    below = 4 * sample_pages * (1 << 30) // max(1, marked.count())
+    placed = marked.withColumn("place", F.pmod(F.xxhash64("html"), F.lit(1 << 30))).where(F.col("place") < below)
+    sample = placed.orderBy("place").limit(sample_pages).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -305,8 +331,7 @@ def learn_scores(pages: DataFrame, html_col: str = "html", sample_pages: int = S
     counts = sample.mapInArrow(count, "tag string, inside boolean, number long").groupBy("tag").agg(
         F.sum(F.when(F.col("inside"), F.col("number")).otherwise(0)).alias("inside"), F.sum(F.when(~F.col("inside"), F.col("number")).otherwise(0)).alias("outside")
     )
-    common = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(1000)
-    return scores_from({r["tag"]: (r["inside"], r["outside"]) for r in common.collect()})
+    return scores_from({r["tag"]: (r["inside"], r["outside"]) for r in counts.collect()})
 
 
 def extracted(pages: DataFrame, scores: RegionScores, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -223,6 +223,36 @@ def test_names_of_parts_do_not_hide_the_article():
     assert text(f"<div class='site has-sidebar'>{story}<div class='big ad'>Buy now</div></div>") == expected
 
 
+def test_only_whole_names_and_blocks_are_set_aside():
+    def text(page):
+        return html_extraction.main_text(page, html_extraction.RegionScores())
+
+    assert text("<title-card>The first part of it.</title-card> <style-box>And the rest of it.</style-box>") == "The first part of it.\n\nAnd the rest of it."
+    assert text("<p>Body <span class='related'>related words</span> end.</p>") == "Body related words end."
+    assert text("<p class='social'>Social clubs are old.</p><p class='ad'>Buy now</p>") == "Social clubs are old."
+
+
+def test_broken_pages_take_no_more_than_seconds():
+    """The pages are made up for the test: a megabyte of tags that never end, or of elements that never close."""
+    import time
+
+    start = time.time()
+    for page in ("<a " * 350_000, '<a "' * 250_000, "<div>" * 200_000, "<div>x" * 170_000, "<p></q>" * 140_000):
+        html_extraction.main_text(f"<p>Text.</p>{page}", html_extraction.RegionScores())
+    assert time.time() - start < 120
+
+
+def test_learned_scores_find_the_article_without_telling_names(spark):
+    story = "".join(f"<p>{_text(n, 40)}</p>" for n in range(3))
+    links = "<table>" + "<tr><td><b>Shop now and save</b></td></tr>" * 8 + "</table>"
+    labelled = [(n, f"<body>{links}<article>{story}</article>{links}</body>") for n in range(20)]
+    scores = html_extraction.learn_scores(spark.createDataFrame(labelled, "page_id int, html string"))
+    expected = "\n\n".join(_text(n, 40) for n in range(3))
+    page = f"<body><div>{links}</div><div>{story}</div><div>{links}</div></body>"
+    assert html_extraction.main_text(page, scores) == expected
+    assert html_extraction.main_text(page, html_extraction.RegionScores(tags={}, other=0.0)) != expected
+
+
 def test_end_tags_may_be_left_out():
     def text(page):
         return html_extraction.main_text(page, html_extraction.RegionScores())
