@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.llm.components import connected_components
-from shelfstat.llm.shingles import each_text, shingle_sets
+from shelfstat.llm.shingles import each_text, released, shingle_sets
 from shelfstat.session import stage
 from shelfstat.sources.tables import table_path
 
@@ -59,7 +59,7 @@ def shingle_ranks(texts: DataFrame) -> np.ndarray:
             found, times = np.unique(np.concatenate(waiting), return_counts=True)
             total[found] = np.minimum(total[found] + times, 255)
 
-        for batch in batches:
+        for batch in released(batches):
             for shingles in shingle_sets(each_text(batch["text"])):
                 waiting.append(_slots(shingles, slots))
                 held += len(shingles)
@@ -107,7 +107,7 @@ def _prefixes(texts: DataFrame, similarity: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ranks.value
-        for batch in batches:
+        for batch in released(batches):
             sizes, digests, sketches, prefixes = [], [], [], []
             for shingles in shingle_sets(each_text(batch["text"])):
                 size = len(shingles)
@@ -160,11 +160,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     filled = spark.sparkContext.broadcast(wanted)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = batch["slot"].to_numpy()
-            chosen = batch.filter(pa.array((filled.value[slots // 32] >> (slots % 32)) & 1 == 1))
-            for start in range(0, chosen.num_rows, 1000):
-                part = chosen.slice(start, 1000)
+        for batch in released(batches):
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                slots = part["slot"].to_numpy()
+                part = part.filter(pa.array((filled.value[slots // 32] >> (slots % 32)) & 1 == 1))
                 sets = [s.tobytes() for s in shingle_sets(each_text(part["text"]))]
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], names=["id", "shingles"])
 

@@ -93,3 +93,14 @@ def shingle_sets(texts: Iterable[bytes | None], size: int = SHINGLE_WORDS) -> It
 def each_text(column: pa.Array) -> Iterator[bytes | None]:
     """The texts of a column one at a time, so that a batch of long ones is not held twice."""
     return (text.as_py() for text in column)
+
+
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in turn; the memory that Arrow keeps for later after each goes back to the system.
+
+    Python workers are reused, so what a batch of long texts took would stay with them.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
