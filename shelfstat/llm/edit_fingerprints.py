@@ -153,8 +153,8 @@ def with_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def likeness(one: F.Column, two: F.Column) -> F.Column:
     """The share of slots in which two fingerprints agree, from 0 to 1."""
-    agree = lambda slot: (F.substring(one, slot, 1) == F.substring(two, slot, 1)).cast("int")
-    return sum((agree(slot) for slot in range(2, SLOTS + 1)), agree(1)) / SLOTS
+    agree = lambda count, slot: count + (F.substring(one, slot, F.lit(1)) == F.substring(two, slot, F.lit(1))).cast("int")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SLOTS)), F.lit(0), agree) / SLOTS
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LIKENESS) -> DataFrame:
