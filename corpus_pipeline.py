@@ -1,8 +1,8 @@
 """From raw documents to token files for language-model training.
 
 Each stage is a function of (spark, documents, data folder). Its result is
-written as Parquet and is the next stage's input, so a stopped run loses one
-stage at most and no stage repeats the work of those before it.
+written as Parquet and is the next stage's input, so no stage repeats the work
+of those before it. A run that was stopped begins anew.
 """
 
 from __future__ import annotations
