@@ -5,7 +5,11 @@ directions, concatenated. Sorted by such a key, close vectors tend to stand
 close together, so each is compared with a bounded window of neighbours; the
 links of all passes together form the groups of near-duplicates. The more
 vectors a label has, the more passes are made, so that no larger share of the
-close pairs is missed.
+close pairs is missed. Made-up partners of a few vectors take part in the
+passes; if too few of them are found, more passes follow.
+
+Neighbours are compared by one byte per component. That bounds their cosine
+from both sides, so only pairs close to the least cosine need whole vectors.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +37,13 @@ RECALL = 0.9999
 WINDOW = 64
 #: Vectors compared in one piece of work.
 BLOCK = 1024
+#: Passes whose keys are on disk at the same time.
+PASSES_AT_ONCE = 8
+#: Vectors of a label that get a made-up partner, and the share of partners that must be found.
+PARTNERS = 500
+FOUND = 0.99
+#: Pieces of a large group that one task compares with the whole group.
+PIECES = 16
 SEED = 11
 
 
@@ -40,17 +53,17 @@ def passes_needed(vectors: int, cosine: float = COSINE, window: int = WINDOW, re
     About ``window`` vectors share their first log2(vectors / window) signs,
     so two vectors that agree in those stand within a window. They agree in
     one sign with probability 1 - angle / pi. This holds for vectors that
-    point in all directions; bunched ones need more signs.
+    point in all directions; bunched ones need more passes.
     """
     met = (1 - math.acos(cosine) / math.pi) ** math.log2(max(1.0, vectors / window))
     return 1 if met == 1 else math.ceil(math.log(1 - recall) / math.log1p(-met))
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
-    """``id, digest, part, unit`` of every usable vector.
+    """``id, digest, part, unit, code`` of every usable vector.
 
     ``digest`` is equal for equal vectors of one label, ``part`` for vectors
-    that may link: those of one label and length.
+    that may link: those of one label and length. ``code`` is the short form.
     """
     id_type = rows.schema["id"].dataType.simpleString()
 
@@ -71,14 +84,62 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
                 parts.append(name)
                 digests.append(hashlib.blake2b(values.tobytes() + name.encode(), digest_size=16).digest())
                 units.append(unit.tobytes())
-            columns = [pa.array(digests, pa.binary()), pa.array(parts, pa.string()), pa.array(units, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(kept, pa.int64())), *columns], names=["id", "digest", "part", "unit"])
+            codes = [_code(np.frombuffer(unit)) for unit in units]
+            columns = [pa.array(digests, pa.binary()), pa.array(parts, pa.string()), pa.array(units, pa.binary()), pa.array(codes, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(kept, pa.int64())), *columns], names=["id", "digest", "part", "unit", "code"])
+
+    return rows.mapInArrow(describe, f"id {id_type}, digest binary, part string, unit binary, code binary")
+
+
+def _code(unit: np.ndarray) -> bytes:
+    """One signed byte per component, then their scale and the length of what rounding lost."""
+    scale = np.float32(np.abs(unit).max() / 127)
+    steps = np.rint(unit / scale).clip(-127, 127)
+    return steps.astype(np.int8).tobytes() + np.array([scale, np.linalg.norm(unit - steps * scale)], np.float32).tobytes()
+
+
+def _cosine_bounds(codes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the largest cosine that each pair of coded vectors can have."""
+    table = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+    scale, lost = np.ascontiguousarray(table[:, -8:]).view(np.float32).astype(np.float64).T
+    rounded = table[:, :-8].view(np.int8) * scale[:, None]
+    middle = rounded @ rounded.T
+    slack = lost[:, None] + lost[None, :] + 3 * np.outer(lost, lost) + 1e-6
+    return middle - slack, middle + slack
+
+
+def _partners(vectors: DataFrame, cosine: float, window: int) -> DataFrame:
+    """``id, part, size_class, unit, code``: made-up vectors at ``cosine`` to some vectors of each large label.
 
-    return rows.mapInArrow(describe, f"id {id_type}, digest binary, part string, unit binary")
+    A partner lies from its vector in the direction of another vector of the
+    label, so partners are bunched as the label is. About ``PARTNERS`` vectors
+    of a label get one, and no more than one in 16; labels that fit in a
+    window need none. ``size_class`` is the label, or empty for smaller ones.
+    """
+    id_type = vectors.schema["id"].dataType.simpleString()
+    sizes = vectors.groupBy("part").agg(F.count("*").alias("size")).where(F.col("size") > window)
+    share = F.least(F.lit(1 / 16), F.lit(PARTNERS) / F.col("size"))
+    chosen = vectors.join(sizes, "part").where(F.pmod(F.xxhash64("digest"), F.lit(1 << 30)) < share * (1 << 30))
+    pairs = chosen.select(
+        "id", "part", F.when(F.col("size") >= 16 * PARTNERS, F.col("part")).otherwise("").alias("size_class"), "unit",
+        F.lag("unit").over(W.partitionBy("part").orderBy("digest")).alias("other"),
+    ).where("other is not null")
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = []
+            for unit, other in zip(map(np.frombuffer, batch["unit"].to_pylist()), map(np.frombuffer, batch["other"].to_pylist())):
+                aside = other - (other @ unit) * unit
+                length = np.linalg.norm(aside)
+                units.append(cosine * unit + math.sqrt(1 - cosine**2) * aside / length if length > 1e-9 else unit)
+            columns = [pa.array([u.tobytes() for u in units], pa.binary()), pa.array([_code(u) for u in units], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in ("id", "part", "size_class")], *columns], names=["id", "part", "size_class", "unit", "code"])
+
+    return pairs.mapInArrow(turn, f"id {id_type}, part string, size_class string, unit binary, code binary")
 
 
-def _keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
-    """``id, part, keys``: one key per pass for every vector."""
+def _keys(points: DataFrame, passes: range, seed: int) -> DataFrame:
+    """``id, made_up, part, keys``: one key per pass for every vector."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions: dict[int, np.ndarray] = {}
@@ -87,52 +148,117 @@ def _keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
             for unit in map(np.frombuffer, batch["unit"].to_pylist()):
                 size = len(unit)
                 if size not in directions:
-                    directions[size] = np.random.default_rng(seed).normal(size=(64 * passes, size))
+                    directions[size] = np.concatenate([np.random.default_rng([seed, number]).normal(size=(64, size)) for number in passes])
                 keys.append(np.packbits(directions[size] @ unit > 0).view(">i8").astype(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["part"], pa.array(keys, pa.list_(pa.int64()))], names=["id", "part", "keys"])
+            columns = [batch["id"], batch["made_up"], batch["part"], pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "made_up", "part", "keys"])
 
-    id_type = vectors.schema["id"].dataType.simpleString()
-    return vectors.select("id", "part", "unit").mapInArrow(project, f"id {id_type}, part string, keys array<long>")
+    id_type = points.schema["id"].dataType.simpleString()
+    return points.select("id", "made_up", "part", "unit").mapInArrow(project, f"id {id_type}, made_up boolean, part string, keys array<long>")
 
 
-def _places(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
-    """``id, rank``: the place of each vector in each pass, in one running count over all passes."""
-    keys = _keys(vectors, passes, seed).select("id", "part", F.posexplode("keys").alias("pass", "key"))
-    order = ["pass", "part", "key", "id"]
-    in_order = keys.repartitionByRange(*order).sortWithinPartitions(*order).select("id", F.monotonically_increasing_id().alias("row"))
-    numbered = stage(in_order, "projection-order").select("id", F.shiftright("row", 33).alias("task"), F.col("row").bitwiseAND((1 << 33) - 1).alias("row"))
+def _places(points: DataFrame, passes: range, seed: int) -> DataFrame:
+    """``id, made_up, rank``: the place of each vector in each pass, in one running count over the passes."""
+    keys = _keys(points, passes, seed).select("id", "made_up", "part", F.posexplode("keys").alias("pass", "key"))
+    order = ["pass", "part", "key", "id", "made_up"]
+    in_order = keys.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "made_up", F.monotonically_increasing_id().alias("row"))
+    numbered = stage(in_order, "projection-order").select("id", "made_up", F.shiftright("row", 33).alias("task"), F.col("row").bitwiseAND((1 << 33) - 1).alias("row"))
     before = W.orderBy("task").rowsBetween(W.unboundedPreceding, -1)
     starts = numbered.groupBy("task").count().select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    return numbered.join(F.broadcast(starts), "task").select("id", (F.col("start") + F.col("row")).alias("rank"))
+    return numbered.join(F.broadcast(starts), "task").select("id", "made_up", (F.col("start") + F.col("row")).alias("rank"))
 
 
 def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(units.to_pylist()), np.float64).reshape(len(units), -1)
 
 
-def _neighbour_links(vectors: DataFrame, cosine: float, passes: int, window: int, block: int, seed: int) -> DataFrame:
-    """Links ``(a, b)`` that join all vectors linked within a window; at most one per vector and block."""
-    id_type = vectors.schema["id"].dataType.simpleString()
+def _neighbour_links(points: DataFrame, cosine: float, passes: range, window: int, block: int, seed: int) -> DataFrame:
+    """``a, b, kind`` for neighbours within a window of some pass.
+
+    Links of kind ``sure`` join all vectors that certainly link, at most one
+    per vector and block. Pairs of kind ``open`` are not joined by those and
+    need an exact comparison. Kind ``partner`` lists the vectors ``b`` that
+    the made-up partner of ``a`` met: ``a`` itself, or others it links with.
+    """
+    id_type = points.schema["id"].dataType.simpleString()
     blocks = F.array_distinct(F.array(F.floor(F.col("rank") / block), F.floor((F.col("rank") - window) / block)))
-    placed = _places(vectors, passes, seed).withColumn("block", F.explode(blocks)).where("block >= 0")
+    placed = _places(points, passes, seed).withColumn("block", F.explode(blocks)).where("block >= 0")
 
     def link(table: pa.Table) -> pa.Table:
-        parts, ranks = np.array(table["part"].to_pylist()), table["rank"].to_numpy()
-        ends: tuple[list[int], list[int]] = ([], [])
+        parts, ranks, made_up = np.array(table["part"].to_pylist()), table["rank"].to_numpy(), table["made_up"].to_numpy()
+        ids, codes = table["id"].to_pylist(), table["code"].to_pylist()
+        found: list[tuple] = []
         for part in np.unique(parts):
             rows = np.flatnonzero(parts == part)
-            units = _matrix(table["unit"].take(pa.array(rows)))
-            near = units @ units.T >= cosine
-            apart = ranks[rows][None, :] - ranks[rows][:, None]
-            joined = near & (np.abs(apart) <= window)
-            for group in _groups(joined):
-                ends[0].extend(rows[group[1:]])
-                ends[1].extend([rows[group[0]]] * (len(group) - 1))
-        ids = table["id"].combine_chunks()
-        return pa.table({"a": ids.take(pa.array(ends[0], pa.int64())), "b": ids.take(pa.array(ends[1], pa.int64()))})
+            least, largest = _cosine_bounds([codes[row] for row in rows])
+            near = np.abs(ranks[rows][None, :] - ranks[rows][:, None]) <= window
+            real = ~made_up[rows]
+            both = near & real[:, None] & real[None, :]
+            group = np.arange(len(rows))
+            for members in _groups(both & (least >= cosine)):
+                group[members] = members[0]
+                found += [(ids[rows[m]], ids[rows[members[0]]], "sure") for m in members[1:]]
+            unsure = np.triu(both & (largest >= cosine) & (group[:, None] != group[None, :]))
+            found += [(ids[rows[a]], ids[rows[b]], "open") for a, b in zip(*unsure.nonzero())]
+            for partner in np.flatnonzero(~real):
+                own = ids[rows[partner]]
+                for b in np.flatnonzero(near[partner] & real):
+                    if least[partner, b] >= cosine or ids[rows[b]] == own:
+                        found.append((own, ids[rows[b]], "partner"))
+        a, b, kind = zip(*found) if found else ((), (), ())
+        id_form = table["id"].type
+        return pa.table({"a": pa.array(a, id_form), "b": pa.array(b, id_form), "kind": pa.array(kind, pa.string())})
+
+    compared = placed.join(points.select("id", "made_up", "part", "code"), ["id", "made_up"]).groupBy("block")
+    return compared.applyInArrow(link, f"a {id_type}, b {id_type}, kind string").distinct()
+
+
+def _exact_links(pairs: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """The ``pairs(a, b)`` whose cosine, in double precision, is at least ``cosine``."""
+    id_type = vectors.schema["id"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [bool(np.frombuffer(x) @ np.frombuffer(y) >= cosine) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    compared = placed.join(vectors.select("id", "part", "unit"), "id").groupBy("block")
-    return compared.applyInArrow(link, f"a {id_type}, b {id_type}").distinct()
+    ones = vectors.select(F.col("id").alias("a"), F.col("unit").alias("x"))
+    others = vectors.select(F.col("id").alias("b"), F.col("unit").alias("y"))
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return ordered.join(ones, "a").join(others, "b").select("a", "b", "x", "y").mapInArrow(compare, f"a {id_type}, b {id_type}")
+
+
+def _share_found(partners: DataFrame, met: DataFrame, groups: DataFrame) -> float:
+    """The share of partners that would have joined the group of their vector, in the label where it is least."""
+    own = groups.select(F.col("id").alias("a"), F.col("component").alias("own"))
+    other = groups.select(F.col("id").alias("b"), F.col("component").alias("other"))
+    joined = met.join(own, "a", "left").join(other, "b", "left").where("a = b or own = other").select(F.col("a").alias("id")).distinct()
+    shares = partners.join(joined.withColumn("found", F.lit(1)), "id", "left").groupBy("size_class").agg((F.count("found") / F.count("*")).alias("share"))
+    least = shares.agg(F.min("share")).first()[0]
+    return 1.0 if least is None else least
+
+
+def _vector_groups(vectors: DataFrame, cosine: float, recall: float, window: int, block: int, seed: int) -> DataFrame:
+    """``id, component`` of every vector that links with another one.
+
+    The largest label sets the number of passes. If fewer than ``FOUND`` of
+    the made-up partners of some label are found, as many passes follow again.
+    """
+    largest = vectors.groupBy("part").count().agg(F.max("count")).first()[0] or 0
+    passes = passes_needed(largest, cosine, window, recall)
+    partners = stage(_partners(vectors, cosine, window), "partner-vectors")
+    fields = ["id", "part", "unit", "code"]
+    points = vectors.select(*fields, F.lit(False).alias("made_up")).union(partners.select(*fields, F.lit(True)))
+    tables: list[DataFrame] = []
+    for done in count(0, passes):
+        for start in range(done, done + passes, PASSES_AT_ONCE):
+            some = range(start, min(start + PASSES_AT_ONCE, done + passes))
+            tables.append(stage(_neighbour_links(points, cosine, some, window, block, seed), "projection-links"))
+        found = reduce(DataFrame.union, tables)
+        links = found.where("kind = 'sure'").select("a", "b").union(_exact_links(found.where("kind = 'open'"), vectors, cosine))
+        groups = stage(connected_components(links), "vector-components")
+        if _share_found(partners, found.where("kind = 'partner'").select("a", "b"), groups) >= FOUND:
+            return groups
 
 
 def _groups(joined: np.ndarray) -> Iterator[np.ndarray]:
@@ -153,7 +279,7 @@ def _link_counts(members: DataFrame, cosine: float, block: int) -> DataFrame:
 
     Vectors within half the angle of their group's centre all link with each
     other and are only counted. The others are compared with the whole group,
-    in pieces of about ``block`` vectors.
+    in pieces of about ``block`` vectors; a large group is spread over tasks.
     """
     id_type = members.schema["id"].dataType.simpleString()
     sums = _centres(members)
@@ -175,7 +301,7 @@ def _link_counts(members: DataFrame, cosine: float, block: int) -> DataFrame:
     cores = placed.where("core").groupBy("component").agg(F.sum("copies").alias("in_core"))
     sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / block).alias("pieces"), F.min("core").alias("all_core")).where("not all_core")
     cut = placed.join(sizes, "component").withColumn("piece", F.pmod(F.xxhash64("id"), F.col("pieces")))
-    pieces = cut.groupBy("component", "piece").agg(F.collect_list(F.struct("id", "copies", "unit", "core")).alias("rows"))
+    pieces = cut.groupBy("component", "pieces", "piece").agg(F.collect_list(F.struct("id", "copies", "unit", "core")).alias("rows"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +312,10 @@ def _link_counts(members: DataFrame, cosine: float, block: int) -> DataFrame:
                 found = near @ y["copies"].to_numpy()
                 yield pa.RecordBatch.from_arrays([x["id"], pa.array(found, pa.int64())], names=["id", "linked"])
 
-    both = pieces.select("component", F.col("rows").alias("ones")).join(pieces.select("component", F.col("rows").alias("twos")), "component")
+    tasks = F.ceil(F.col("pieces") / PIECES)
+    ones = pieces.select("component", F.pmod("piece", tasks).alias("task"), F.col("rows").alias("ones"))
+    twos = pieces.select("component", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1)).alias("task"), F.col("rows").alias("twos"))
+    both = ones.join(twos, ["component", "task"])
     others = both.select("ones", "twos").mapInArrow(compare, f"id {id_type}, linked long")
     counted = placed.where("core").join(cores, "component").select("id", F.col("in_core").alias("linked"))
     return counted.union(others).groupBy("id").agg(F.sum("linked").alias("linked"))
@@ -232,7 +361,8 @@ def near_duplicate_vectors(
     come from the links found in the sorted passes; within a group every link
     is counted, however large it is. The number of passes follows from the
     distinct vectors of the largest label, so that the expected ``recall`` of
-    links is the same at every size.
+    links is the same at every size; where vectors are bunched, more passes
+    are made until enough made-up near-duplicates are found.
 
     A vector that is null, zero, or holds null or non-finite numbers, or has a
     null label or id, links with nothing. Vectors of different lengths do not
@@ -245,10 +375,7 @@ def near_duplicate_vectors(
     same = every.select("id", "digest").join(copies, "digest")
     firsts = same.groupBy("first").agg(F.max("copies").alias("copies")).withColumnRenamed("first", "id")
     vectors = stage(every.join(firsts, "id").dropDuplicates(["id"]), "distinct-vectors")
-
-    largest = vectors.groupBy("part").count().agg(F.max("count")).first()[0] or 0
-    passes = passes_needed(largest, cosine, window, recall)
-    groups = stage(connected_components(_neighbour_links(vectors, cosine, passes, window, block, seed)), "vector-components")
+    groups = _vector_groups(vectors, cosine, recall, window, block, seed)
     counts = _link_counts(vectors.join(groups, "id").select("id", "component", "copies", "unit"), cosine, block)
     known = firsts.join(groups, "id", "left").join(counts, "id", "left").select(
         F.col("id").alias("first"), F.coalesce("component", "id").alias("component"), F.coalesce("linked", "copies").alias("linked")
