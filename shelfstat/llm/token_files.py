@@ -30,6 +30,8 @@ END_ID = 2
 BATCH = 512
 #: Words whose ids a task remembers.
 REMEMBERED = 1_000_000
+#: Bytes of text that are split into words at a time; a longer text is split alone.
+SPLIT_BYTES = 1 << 20
 
 
 class WordTokenizer:
@@ -61,6 +63,17 @@ class WordTokenizer:
         return [np.frombuffer(b"".join([known[word] for word in words]), self.dtype) for words in split]
 
 
+def _runs(texts: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
+    """``texts`` in runs of about ``SPLIT_BYTES``, each with the place where it starts."""
+    run, size, start = [], 0, 0
+    for number, text in enumerate(texts):
+        run.append(text.as_py())
+        size += len(run[-1] or b"")
+        if size >= SPLIT_BYTES or number == len(texts) - 1:
+            yield start, run
+            run, size, start = [], 0, number + 1
+
+
 class SequenceFile:
     """Writes one file of sequences and its list of documents, a record batch at a time."""
 
@@ -131,9 +144,9 @@ def write_token_files(
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
         end = np.array([end_id], words.dtype)
         for batch in batches:
-            if batch.num_rows:
+            for start, texts in _runs(batch["text"]):
                 file = file or SequenceFile(path, words.dtype, length)
-                file.add(batch["id"].to_pylist(), [np.concatenate([x, end]) for x in words.encode(batch["text"].to_pylist())])
+                file.add(batch["id"].slice(start, len(texts)).to_pylist(), [np.concatenate([x, end]) for x in words.encode(texts)])
         if file:
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [path], "n_tokens": pa.array([file.close()], pa.int64())})
 
