@@ -177,21 +177,28 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The rows of ``docs`` in whose text no benchmark passage occurs, with all their columns."""
-    place = docs.columns.index(text_col)
+    """The rows of ``docs`` in whose text no benchmark passage occurs, with all their columns.
+
+    Null, empty and wordless texts stay, as does everything if the benchmark
+    is empty; repeated rows are judged alike.
+    """
     for block in benchmark_blocks(benchmark, window=window, block_words=block_words):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
-        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            tables = pattern_tables(shared.value, window)
-            for batch in batches:
-                texts = batch.column(place).cast(pa.binary()).to_pylist()
-                yield batch.filter(pa.array([not hits(words_of(t), tables)[0] for t in texts], pa.bool_()))
-
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = docs.where(_free_of(shared, window)(F.col(text_col).cast("binary")))
     return docs
 
 
+def _free_of(block, window: int):
+    @F.arrow_udf("boolean")
+    def free(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables = pattern_tables(block.value, window)
+        for texts in batches:
+            yield pa.array([not hits(words_of(text.as_py()), tables)[0] for text in texts], pa.bool_())
+
+    return free
+
+
 def run_benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark, how much of them, and of which items."""
     return contamination_report(

@@ -121,17 +121,21 @@ def predict_language(docs: DataFrame, words: dict[str, list[str]], text_col: str
 
 
 def in_known_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text clearly fits one of the languages it was labelled with."""
+    """The rows of ``docs`` whose text clearly fits one of the languages it was labelled with.
+
+    Whole texts are judged, however long. Null texts and texts without letters
+    fit no language; repeated rows are judged alike; an empty table stays empty.
+    """
     words = language_words(docs, text_col, lang_col)
-    place = docs.columns.index(text_col)
     model = docs.sparkSession.sparkContext.broadcast({lang: raw_dictionary(common) for lang, common in words.items()})
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def clear(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classifier = CompressionClassifier(model.value)
-        for batch in batches:
-            yield batch.filter(pa.array([classifier.classify(t)[1] >= LEAST_SCORE for t in batch.column(place).to_pylist()], pa.bool_()))
+        for texts in batches:
+            yield pa.array([classifier.classify(text.as_py())[1] >= LEAST_SCORE for text in texts], pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(clear(text_col))
 
 
 def fold_of(id_col: str, folds: int) -> Column:
