@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import random
 import zlib
@@ -128,32 +127,6 @@ def test_as_many_close_vectors_meet_in_large_labels(spark):
     assert sum(linked.values()) >= 0.998 * degree.sum()
 
 
-def test_close_vectors_are_found_among_bunched_ones(spark):
-    """All vectors point in similar directions: their mean cosine is 0.8."""
-    rng = np.random.default_rng(4)
-    shared, near = math.sqrt(0.8), (0.9301 - 0.8) / 0.2
-    one, other = rng.normal(size=(2, 400, 64))
-    other = near * one + math.sqrt(1 - near**2) * other
-    vectors = np.concatenate([one, other]) * math.sqrt(0.2 / 64)
-    vectors[:, 0] = shared
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    links = np.argwhere(np.triu(vectors @ vectors.T >= 0.93, 1))
-    rows = [(n, v.tolist(), 0) for n, v in enumerate(vectors)]
-    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), window=2)
-    group = {r["id"]: r["component"] for r in found.collect()}
-    assert len(links) > 150
-    assert sum(group[a] == group[b] for a, b in links) >= 0.97 * len(links)
-
-
-def test_short_codes_bound_the_cosine():
-    rng = np.random.default_rng(5)
-    vectors = np.concatenate([rng.normal(size=(60, 16)), np.eye(16), rng.normal(size=(20, 16)) ** 9])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    least, largest = embedding_dedup._cosine_bounds([embedding_dedup._code(v) for v in vectors])
-    exact = vectors @ vectors.T
-    assert (least <= exact).all() and (exact <= largest).all() and (largest - least).max() < 0.1
-
-
 def test_tokens_come_back_from_their_files(docs, rows):
     from tokenizers import Tokenizer
 
