@@ -111,20 +111,35 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert {(r["id"], r["n_links"], r["component"]) for r in found.collect()} == {(i, degree[i], group[i]) for i in group}
 
 
-def test_as_many_close_vectors_meet_in_large_labels(spark):
-    """A window of 2 among 6,000 vectors is as narrow as the default one among 192,000."""
+@pytest.mark.parametrize("alike", [0.0, 0.7])
+def test_close_vectors_meet_in_large_labels(spark, alike):
+    """A window of 64 among 6,000 vectors is as narrow as the default one among 48,000; ``alike`` is the mean cosine."""
     rng = np.random.default_rng(2)
-    one, other = rng.normal(size=(2, 3000, 64))
+    common, one, other = rng.normal(size=64), *rng.normal(size=(2, 3000, 64))
+    one, other = (np.sqrt(alike) * common + np.sqrt(1 - alike) * side for side in (one, other))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
     other -= (one * other).sum(1, keepdims=True) * one
     other /= np.linalg.norm(other, axis=1, keepdims=True)
     vectors = np.concatenate([one, 0.9301 * one + np.sqrt(1 - 0.9301**2) * other])
     degree = (vectors @ vectors.T >= 0.93).sum(1) - 1
     rows = [(n, v.tolist(), 0) for n, v in enumerate(vectors)]
-    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), window=2)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = embedding_dedup.near_duplicate_vectors(table, window=64, block=256, recall=0.99)
     linked = {r["id"]: r["n_links"] for r in found.collect()}
-    assert degree.sum() == 6000 and all(linked[n] <= degree[n] for n in linked)
-    assert sum(linked.values()) >= 0.998 * degree.sum()
+    assert degree.sum() >= 6000 and all(linked[n] <= degree[n] for n in linked)
+    assert sum(linked.values()) >= 0.98 * degree.sum()
+
+
+def test_large_groups_of_vectors_are_counted_in_pieces(spark, monkeypatch):
+    """A chain of vectors, each close to those beside it only, is one group whose links are counted piece by piece."""
+    monkeypatch.setattr(embedding_dedup, "PIECES", 2)
+    turn = np.linspace(0, np.pi, 150)
+    vectors = np.stack([np.cos(turn), np.sin(turn)], axis=1).astype(np.float32)
+    exact = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    degree = (exact @ exact.T >= 0.93).sum(1) - 1
+    table = spark.createDataFrame([(n, v.tolist(), "x") for n, v in enumerate(vectors)], "vec_id long, embedding array<float>, label string")
+    found = embedding_dedup.near_duplicate_vectors(table, window=16, block=16).collect()
+    assert {(r["id"], r["n_links"], r["component"]) for r in found} == {(n, d, 0) for n, d in enumerate(degree)}
 
 
 def test_tokens_come_back_from_their_files(docs, rows):
