@@ -71,6 +71,15 @@ def observed_weeks(df: DataFrame, cols: SalesColumns = SalesColumns()) -> DataFr
     return values.select(clean_week(F.col(f"`{cols.source_week}`"), field.dataType).alias(cols.week))
 
 
+def by_whole_row(df: DataFrame) -> DataFrame:
+    """The same rows, with equal ones brought together in one partition.
+
+    Few rows are copies, so looking for them before the shuffle would only
+    hold most rows of an input file in memory.
+    """
+    return df.repartition(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """One copy of each full row; nulls compare equal."""
     return df.dropDuplicates()
@@ -84,11 +93,11 @@ def clean_sell_through(df: DataFrame, cols: SalesColumns = SalesColumns()) -> Da
 def duplicate_count(parsed: DataFrame) -> DataFrame:
     """Surplus copies among typed rows: three equal rows count 2.
 
-    One aggregation over the whole row; the map-side partial aggregate
-    collapses copies before the shuffle.
+    One aggregation over the whole row, after the shuffle that brings copies
+    together.
     """
     cols = [F.col(f"`{c}`") for c in parsed.columns]
-    per_row = parsed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = by_whole_row(parsed).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.agg(
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast(T.LongType()).alias("duplicates")
     )
