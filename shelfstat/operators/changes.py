@@ -92,20 +92,23 @@ def same_week_last_year(
     )
 
 
-def growth_history(clean: DataFrame, settings: ReportSettings = ReportSettings()) -> DataFrame:
+def growth_history(
+    clean: DataFrame, settings: ReportSettings = ReportSettings(), weeks_from: DataFrame | None = None
+) -> DataFrame:
     """The year-over-year table as it stood in every observed week, one row per (week, line).
 
     Each week's sums enter the tables of the weeks that follow it: first as
     part of the current period, then of the prior one. A row is repeated at
     most twice ``period_weeks`` times, after the sales rows were summed by week
-    and line.
+    and line. ``weeks_from`` supplies the observed weeks (default: ``clean``).
     """
     cols = settings.columns
     p = settings.period_weeks
     known = clean.where(_c(cols.week).isNotNull())
     sums = known.groupBy(_c(cols.week).alias("sold"), _c(cols.franchise)).agg(exact_sum(_c(cols.units)).alias("units"), exact_sum(_c(cols.sales)).alias("sales"))
     # A row for each distinct week: bounded by the days that the data spans.
-    places = known.select(_c(cols.week).alias("week")).distinct().withColumn("place", F.row_number().over(Window.orderBy("week")))
+    observed = (weeks_from if weeks_from is not None else clean).select(_c(cols.week).alias("week")).distinct()
+    places = observed.where(F.col("week").isNotNull()).withColumn("place", F.row_number().over(Window.orderBy("week")))
     placed = sums.join(places.withColumnRenamed("week", "sold"), "sold").where(_c(cols.franchise).isNotNull())
     reached = placed.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(2 * p - 1)))).withColumn("place", F.col("place") + F.col("age"))
     part = lambda current, measure: exact_sum(F.when((F.col("age") < p) == F.lit(current), F.col(measure))).cast("double")

@@ -82,7 +82,7 @@ def by_whole_row(df: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """One copy of each full row; nulls compare equal."""
-    return df.dropDuplicates()
+    return by_whole_row(df).dropDuplicates()
 
 
 def clean_sell_through(df: DataFrame, cols: SalesColumns = SalesColumns()) -> DataFrame:

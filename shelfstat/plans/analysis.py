@@ -25,7 +25,8 @@ def run_same_week_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-over-year table as it stood in every observed week."""
-    return changes.growth_history(clean_sell_through(raw_rows(spark, data_dir)))
+    raw = raw_rows(spark, data_dir)
+    return changes.growth_history(clean_sell_through(raw), weeks_from=observed_weeks(raw))
 
 
 def run_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
