@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstat.config import ReportSettings
+from shelfstat.operators.clean import drop_exact_duplicates
 
 
 def distinct_weeks(df: DataFrame, week: str = "week") -> DataFrame:
@@ -117,7 +118,7 @@ def label_included(
     # filter on the typed week and evaluating the date typing a second time.
     inner = parsed.join(F.broadcast(lookup), F.col(f"`{cols.week}`").eqNullSafe(F.col("_week")), "inner")
     ordered = inner.select(*[parsed[f"`{c}`"] for c in parsed.columns], F.col(f"`{cols.period}`"))
-    return ordered.dropDuplicates().withColumn(cols.include, F.lit("Include"))
+    return drop_exact_duplicates(ordered).withColumn(cols.include, F.lit("Include"))
 
 
 def ensure_year(df: DataFrame, settings: ReportSettings = ReportSettings()) -> DataFrame:

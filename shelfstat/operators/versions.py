@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.config import ReportSettings
 from shelfstat.functions.totals import total
+from shelfstat.operators.clean import drop_exact_duplicates
 
 LANDED = ("modified_at", "path")
 
@@ -28,8 +29,8 @@ def restated_sales(parsed: DataFrame, files: DataFrame, settings: ReportSettings
     """
     cols = settings.columns
     keys = [cols.week, cols.franchise, article]
-    known = parsed.where(" and ".join(f"`{name}` is not null" for name in keys)).dropDuplicates()
-    sums = known.groupBy(*map(_c, keys), "path").agg(total(_c(cols.units)).alias("Units"), total(_c(cols.sales)).alias("Sales"))
+    known = parsed.where(" and ".join(f"`{name}` is not null" for name in keys))
+    sums = drop_exact_duplicates(known).groupBy(*map(_c, keys), "path").agg(total(_c(cols.units)).alias("Units"), total(_c(cols.sales)).alias("Sales"))
     item = Window.partitionBy(*map(_c, keys))
     newest = item.orderBy(*[F.desc(name) for name in LANDED])
     change = lambda measure: F.col(measure) - F.lead(measure).over(newest)
@@ -57,7 +58,7 @@ def load_log(parsed: DataFrame, files: DataFrame, errors: DataFrame, settings: R
         F.count("*").alias("Rows"), F.count_if(unread).alias("Bad_Rows"), F.min(_c(cols.week)).alias("first_week"), F.max(_c(cols.week)).alias("last_week")
     )
     values = [_c(name) for name in parsed.columns if name != "path"]
-    landed = parsed.dropDuplicates().join(files.select(*LANDED), "path")
+    landed = drop_exact_duplicates(parsed).join(files.select(*LANDED), "path")
     firsts = landed.groupBy(*values).agg(F.min(F.struct(*LANDED))["path"].alias("path"))
     new = firsts.groupBy("path").agg(F.count("*").alias("New_Rows"), total(_c(cols.units)).alias("Units"), total(_c(cols.sales)).alias("Sales"))
     status = F.when(F.col("kind") == "missing_sheet", "sheet missing").when(F.col("kind").isNotNull(), F.col("kind")).otherwise("loaded")

@@ -9,6 +9,7 @@ from shelfstat.plans import analysis, sell_through
 QUERIES = {
     "duplicate_count": sell_through.run_duplicate_count,
     "growth_history": analysis.run_growth_history,
+    "clean_sell_through": sell_through.run_clean_sell_through,
 }
 RAW = "week_end string, week string, year int, retailer string, franchise string, sku string, description string, stores int, st_units string, st_retail_usd string"
 
