@@ -11,6 +11,7 @@ QUERIES = {
     "growth_history": analysis.run_growth_history,
     "clean_sell_through": sell_through.run_clean_sell_through,
     "franchise_spellings": analysis.run_franchise_spellings,
+    "label_periods": sell_through.run_label_periods,
 }
 RAW = "week_end string, week string, year int, retailer string, franchise string, sku string, description string, stores int, st_units string, st_retail_usd string"
 
