@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfstat.plans import analysis, sell_through
+from shelfstat.plans import analysis, reports, sell_through
 
 QUERIES = {
     "duplicate_count": sell_through.run_duplicate_count,
@@ -38,3 +38,12 @@ def test_copies_meet_before_they_are_removed(spark, feed, capsys, name):
     found = steps(QUERIES[name](spark, feed), capsys)
     assert any("Aggregate(" in line for line in found)
     assert "Exchange" in found[-1]
+
+
+def test_the_report_removes_copies_in_the_same_way(spark, feed, capsys, monkeypatch):
+    found = {}
+    stage = reports.stage
+    monkeypatch.setattr(reports, "stage", lambda df, name: found.update({name: steps(df, capsys)}) or stage(df, name))
+    lines = reports.sales_qa_report(spark.read.parquet(f"{feed}/sell_through_raw.parquet"), f"{feed}/report")
+    assert lines.first()["Value"] == "1"
+    assert "Exchange" in found["labelled"][-1]
