@@ -14,6 +14,7 @@ QUERIES = {
     "label_periods": sell_through.run_label_periods,
     "next_year_outlook": analysis.run_next_year_outlook,
     "unusual_weeks": analysis.run_unusual_weeks,
+    "run_metrics": sell_through.run_run_metrics,
 }
 RAW = "week_end string, week string, year int, retailer string, franchise string, sku string, description string, stores int, st_units string, st_retail_usd string"
 
