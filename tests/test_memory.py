@@ -16,6 +16,7 @@ QUERIES = {
     "unusual_weeks": analysis.run_unusual_weeks,
     "run_metrics": sell_through.run_run_metrics,
     "null_profile": sell_through.run_null_profile,
+    "quality_summary": sell_through.run_quality_summary,
 }
 RAW = "week_end string, week string, year int, retailer string, franchise string, sku string, description string, stores int, st_units string, st_retail_usd string"
 
