@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.config import ReportSettings
 from shelfstat.functions.totals import exact_sum, ratio, total
+from shelfstat.operators.clean import drop_exact_duplicates
 from shelfstat.operators.growth import contribution_to_growth, growth, sales_distribution
 
 #: Days between a calendar week and the same week a year earlier: 52 whole weeks.
@@ -75,7 +76,7 @@ def same_week_last_year(
     ended = calendar_week(_c(cols.week))
     age = F.datediff(newest, ended)
     counted = parsed.where((age < 7 * weeks) | ((age >= YEAR_DAYS) & (age < YEAR_DAYS + 7 * weeks)))
-    rows = counted.dropDuplicates().where(_c(cols.franchise).isNotNull())
+    rows = drop_exact_duplicates(counted).where(_c(cols.franchise).isNotNull())
     own = age < 7 * weeks
     week = F.when(own, ended).otherwise(F.date_add(ended, YEAR_DAYS))
     sums = rows.groupBy(week.alias("week"), _c(cols.franchise)).agg(
