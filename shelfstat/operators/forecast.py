@@ -33,6 +33,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -249,6 +250,12 @@ def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(a, b, rcond=None)[0]
 
 
+def _spread(series: DataFrame) -> int:
+    """Partitions for series: each costs CPU, though their rows are few bytes."""
+    spark = series.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _days(ds: pd.Series) -> np.ndarray:
     stamps = pd.to_datetime(ds)
     return ((stamps - pd.Timestamp("1970-01-01")) // pd.Timedelta(days=1)).to_numpy(dtype=np.int64)
@@ -282,9 +289,8 @@ def fit_series(series: DataFrame, yearly: bool = True, weekly: bool = True, part
     each fit costs CPU and adaptive coalescing would pack them into a few
     tasks.
     """
-    spark = series.sparkSession
     if partitions is None:
-        partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = _spread(series)
     clean = series.where(F.col("ds").isNotNull() & F.col("y").isNotNull() & F.col("ID").isNotNull())
     spread = clean.repartition(partitions, "ID")
     return spread.groupBy("ID").applyInPandas(
@@ -344,35 +350,33 @@ FORECAST_SCHEMA = T.StructType(
 
 
 def _forecast_group(
-    pdf: pd.DataFrame, horizon_days: int, yearly: bool, weekly: bool, reporting_weekdays_only: bool
-) -> pd.DataFrame:
+    points: pa.Table, horizon_days: int, yearly: bool, weekly: bool, reporting_weekdays_only: bool
+) -> pa.Table:
     """Fit one series and evaluate it on its dates plus the daily horizon."""
-    pdf = pdf.sort_values("ds")
-    days = _days(pdf["ds"])
-    n = len(pdf)
+    days = points["ds"].cast(pa.int32()).to_numpy().astype(np.int64)
+    order = np.argsort(days, kind="stable")
+    days, y = days[order], points["y"].to_numpy()[order]
+    n = len(days)
     future = np.arange(days[-1] + 1, days[-1] + 1 + horizon_days, dtype=np.int64) if horizon_days > 0 else np.zeros(0, dtype=np.int64)
     all_days = np.concatenate([days, future])
-    out = pd.DataFrame(
+    index = np.arange(len(all_days), dtype=np.int64)
+    params = fit_finite(days, y, yearly, weekly)
+    fitted = predict_one(params, all_days) if params is not None else dict.fromkeys(COMPONENTS, np.full(len(all_days), np.nan))
+    # NaN stands for a missing value and becomes null.
+    values = {"y": np.concatenate([y, np.full(len(future), np.nan)])} | {name: fitted[name] for name in COMPONENTS}
+    out = pa.table(
         {
-            "ID": pdf["ID"].iloc[0],
-            "ds": (pd.Timestamp("1970-01-01") + pd.to_timedelta(all_days, unit="D")).date,
-            "Index": np.arange(len(all_days), dtype=np.int64),
-            "observed": np.arange(len(all_days)) < n,
-            "y": np.concatenate([pdf["y"].to_numpy(dtype=float), np.full(len(future), np.nan)]),
+            "ID": pa.repeat(points["ID"][0], len(all_days)),
+            "ds": pa.array(all_days.astype(np.int32)).cast(pa.date32()),
+            "Index": index,
+            "observed": index < n,
         }
+        | {name: pa.array(value, from_pandas=True) for name, value in values.items()}
     )
-    params = fit_finite(days, pdf["y"].to_numpy(dtype=float), yearly, weekly)
-    if params is not None:
-        comp = predict_one(params, all_days)
-        for name in COMPONENTS:
-            out[name] = comp[name]
-    else:
-        for name in COMPONENTS:
-            out[name] = np.nan
     if reporting_weekdays_only:
         # Days since 1970-01-01 modulo 7 identify the weekday.
         reported = np.isin(all_days % 7, np.unique(days % 7))
-        out = out[(~out["observed"]) & reported]
+        out = out.filter(pa.array((index >= n) & reported))
     return out
 
 
@@ -394,12 +398,11 @@ def fit_and_forecast(
     a weekday the series reports on: a Sunday series keeps its 52 Sundays, a
     daily one every day (Index stays that of the daily grid).
     """
-    spark = series.sparkSession
     if partitions is None:
-        partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = _spread(series)
     clean = series.where(F.col("ds").isNotNull() & F.col("y").isNotNull() & F.col("ID").isNotNull())
-    return clean.repartition(partitions, "ID").groupBy("ID").applyInPandas(
-        lambda pdf: _forecast_group(pdf, horizon_days, yearly, weekly, reporting_weekdays_only), schema=FORECAST_SCHEMA
+    return clean.repartition(partitions, "ID").groupBy("ID").applyInArrow(
+        lambda points: _forecast_group(points, horizon_days, yearly, weekly, reporting_weekdays_only), schema=FORECAST_SCHEMA
     )
 
 
@@ -414,11 +417,9 @@ def per_series(series: DataFrame, function, schema: str) -> DataFrame:
         found = function(_days(pdf["ds"]), pdf["y"].to_numpy(dtype=float))
         return pd.DataFrame([[pdf["ID"].iloc[0], *found]], columns=["ID", *names])
 
-    spark = series.sparkSession
     names = [part.split()[0] for part in schema.split(", ")]
-    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     known = series.where(F.col("ds").isNotNull() & F.col("y").isNotNull() & F.col("ID").isNotNull())
-    return known.repartition(spread, "ID").groupBy("ID").applyInPandas(one, f"ID string, {schema}")
+    return known.repartition(_spread(series), "ID").groupBy("ID").applyInPandas(one, f"ID string, {schema}")
 
 
 def _date(day: int) -> dt.date:

@@ -217,3 +217,9 @@ def test_outlook_and_unusual_points(spark):
     assert found["zero"]["Outlook_Growth"] is None and tuple(found["single"])[1:] == (START, 5.0, None, None)
     odd = fc.unusual_points(series).collect()
     assert [(r["ID"], r["ds"]) for r in odd] == [("peak", weekly(50))] and odd[0]["deviation"] > 100
+
+
+def test_forecasts_pass_no_data_frames_of_python_dates(spark, capsys):
+    series = spark.createDataFrame([("a", dt.date(2024, 1, 7), 1.0)], "ID string, ds date, y double")
+    fc.fit_and_forecast(series, 365).explain()
+    assert "InPandas" not in capsys.readouterr().out
