@@ -494,18 +494,19 @@ def forecast_dates(series: DataFrame, horizon_days: int = 365) -> DataFrame:
 
     (ID, ds, Index, observed); Index runs 0.. by ds within each ID.
     """
-    observed = series.select("ID", "ds").where(F.col("ID").isNotNull() & F.col("ds").isNotNull()).distinct()
-    if horizon_days > 0:
-        last = observed.groupBy("ID").agg(F.max("ds").alias("_last"))
-        future = last.select(
-            "ID",
-            F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("ds"),
-        )
-        dates = observed.withColumn("observed", F.lit(True)).unionByName(future.withColumn("observed", F.lit(False)))
-    else:
-        dates = observed.withColumn("observed", F.lit(True))
-    index = F.row_number().over(Window.partitionBy("ID").orderBy("ds")) - 1
-    return dates.select("ID", "ds", index.cast(T.LongType()).alias("Index"), "observed")
+    known = series.select("ID", "ds").where(F.col("ID").isNotNull() & F.col("ds").isNotNull())
+    observed = known.repartition(_spread(series), "ID").distinct()
+    by_date = Window.partitionBy("ID").orderBy("ds")
+    placed = observed.select("ID", "ds", F.row_number().over(by_date).alias("_place"), F.lead("ds").over(by_date).alias("_next"))
+    # The last date of a series brings the dates after it along, so only observed dates are sorted.
+    ahead = F.when(F.col("_next").isNull(), F.sequence(F.lit(0), F.lit(max(horizon_days, 0)))).otherwise(F.array(F.lit(0)))
+    dates = placed.select("ID", "ds", "_place", F.explode(ahead).alias("_ahead"))
+    return dates.select(
+        "ID",
+        F.date_add("ds", F.col("_ahead")).alias("ds"),
+        (F.col("_place") - 1 + F.col("_ahead")).cast(T.LongType()).alias("Index"),
+        (F.col("_ahead") == 0).alias("observed"),
+    )
 
 
 def forecast_all(

@@ -219,6 +219,13 @@ def test_outlook_and_unusual_points(spark):
     assert [(r["ID"], r["ds"]) for r in odd] == [("peak", weekly(50))] and odd[0]["deviation"] > 100
 
 
+def test_only_observed_dates_are_sorted(spark, capsys):
+    series = spark.createDataFrame([("a", dt.date(2024, 1, 7), 1.0)], "ID string, ds date, y double")
+    fc.forecast_dates(series, 365).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("Window [")
+
+
 def test_forecasts_pass_no_data_frames_of_python_dates(spark, capsys):
     series = spark.createDataFrame([("a", dt.date(2024, 1, 7), 1.0)], "ID string, ds date, y double")
     fc.fit_and_forecast(series, 365).explain()
