@@ -19,6 +19,7 @@ QUERIES = {
     "quality_summary": sell_through.run_quality_summary,
     "same_week_last_year": analysis.run_same_week_last_year,
     "week_coverage": sell_through.run_week_coverage,
+    "negative_counts": sell_through.run_negative_counts,
 }
 RAW = "week_end string, week string, year int, retailer string, franchise string, sku string, description string, stores int, st_units string, st_retail_usd string"
 
