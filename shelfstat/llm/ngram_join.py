@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm.components import connected_components
 from shelfstat.llm.shingles import each_text, released, shingle_sets
-from shelfstat.session import stage
+from shelfstat.session import discard, stage
 from shelfstat.sources.tables import table_path
 
 #: Least similarity in percent.
@@ -125,17 +125,21 @@ def _prefixes(texts: DataFrame, similarity: int) -> DataFrame:
     return texts.mapInArrow(describe, schema)
 
 
-def _may_link(a: str, b: str, similarity: int) -> Column:
+def _may_link(a: str, b: str, similarity: int, first: bool = False) -> Column:
     """Whether two sets that share a shingle can be similar: length, positional and suffix filters.
 
     The overlap is at most what comes before the shared shingle in the shorter
     head and after it in the shorter tail, and the sets differ at least where
-    their sketches do.
+    their sketches do. With ``first``, the shingle is taken for the first one
+    that the sets share, so that nothing before it counts. Similar sets pass at
+    their first shared shingle; most others, whose rare shingles differ, pass
+    at none.
     """
     n = lambda side: F.col(f"{side}.n_shingles")
     place = lambda side: F.col(f"{side}.place")
     both = n(a) + n(b)
-    overlap = F.least(place(a), place(b)) + 1 + F.least(n(a) - place(a), n(b) - place(b)) - 1
+    before = F.lit(0) if first else F.least(place(a), place(b))
+    overlap = before + F.least(n(a) - place(a), n(b) - place(b))
     differ = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH), F.lit(0))
     return (
         (100 * F.least(n(a), n(b)) >= similarity * F.greatest(n(a), n(b)))
@@ -181,7 +185,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
                 keep.append(100 * shared >= similarity * (len(one) + len(two) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(similar, f"a {id_type}, b {id_type}")
+    found = stage(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(similar, f"a {id_type}, b {id_type}"), "similar-pairs")
+    discard(sets)
+    return found
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY) -> DataFrame:
@@ -210,19 +216,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = entries.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1").select("shingle")
     sketches = distinct.select("id", "n_shingles", *_SKETCH)
     met = stage(entries.join(shared, "shingle").join(sketches, "id"), "shared-prefixes")
+    discard(distinct)
 
     leaders = met.groupBy("shingle").agg(F.min(F.struct("place", "id", "n_shingles", *_SKETCH)).alias("first")).select("shingle", "first.*")
     by_leader = met.alias("x").join(leaders.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") != F.col("y.id")) & _may_link("x", "y", similarity))
     compared = stage(_pairs(by_leader), "leader-pairs")
-    links = stage(_verified(compared, texts, similarity), "leader-links")
+    links = _verified(compared, texts, similarity)
 
     groups = stage(connected_components(links), "leader-groups")
     grouped = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     across = grouped.alias("x").join(
         grouped.alias("y"),
-        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", similarity),
+        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y", similarity, first=True),
     )
-    more = _verified(stage(_pairs(across).join(compared, ["a", "b"], "left_anti"), "remaining-pairs"), texts, similarity)
+    remaining = stage(_pairs(across).join(compared, ["a", "b"], "left_anti"), "remaining-pairs")
+    discard(met)
+    more = _verified(remaining, texts, similarity)
     components = connected_components(links.union(more).union(same))
     return described.join(components, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 

@@ -23,6 +23,7 @@ from shelfstat.llm import (
     toxicity,
 )
 from shelfstat.llm.suffix_array import suffix_array
+from shelfstat.session import discard
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, key string"
 WORDS = [a + b for a in ("ba", "ko", "li", "mu", "se", "ta") for b in ("n", "r", "st", "ve", "x")]
@@ -76,6 +77,24 @@ def test_similar_groups_match_all_pairs(docs, rows):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in sets if expected[i] == i}
 
 
+def test_texts_that_miss_the_similarity_by_little_are_not_paired(spark, monkeypatch):
+    """Thirty texts with 400 words in common and 60 of their own share about 75 % of their shingles."""
+    same = " ".join(f"w{n}" for n in range(400))
+    texts = [(n, same + "".join(f" own{n}x{k}" for k in range(60))) for n in range(30)]
+    pairs, stage = {}, ngram_join.stage
+    monkeypatch.setattr(ngram_join, "stage", lambda df, name: pairs.update({name: df.count()} if name == "remaining-pairs" else {}) or stage(df, name))
+    found = ngram_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r["component"] == r["id"] for r in found)
+    assert pairs == {"remaining-pairs": 0}
+
+
+def test_tables_between_the_steps_are_removed(docs, monkeypatch):
+    files = []
+    monkeypatch.setattr(ngram_join, "discard", lambda table: files.extend(table.inputFiles()) or discard(table))
+    assert ngram_join.similar_groups(docs).count() == docs.count()
+    assert files and not any(os.path.exists(file.removeprefix("file://")) for file in files)
+
+
 def test_repeated_bytes_match_all_windows(docs, rows):
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(t[i : i + 200] for t in texts.values() for i in range(len(t) - 199))
