@@ -8,10 +8,14 @@ other in ascending id order; a second, small file lists where each begins.
 
 from __future__ import annotations
 
+import functools
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +28,97 @@ from pyspark.sql import functions as F
 from shelfstat.session import shared_dir, stage
 from shelfstat.sources.tables import table_path
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE = 2048
 END_ID = 2
 #: Sequences per record batch.
 BATCH = 512
-#: Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+#: Words, and parts of words, whose ids a Python worker remembers from task to task; each takes about 200 bytes.
+REMEMBERED = 600_000
+#: Longer words and parts hardly come again and are not remembered.
+LONGEST = 100
 #: Bytes of text that are split into words at a time; a longer text is split alone.
 SPLIT_BYTES = 1 << 20
 
+#: How tokenizer files of one kind prepare a text: lower case, cut into letters, single digits and other runs.
+CUTTING = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+#: Characters that NFC leaves as they are and that have one lower case: ASCII, Latin and Cyrillic letters, dashes and quotes.
+PLAIN = re.compile("[!-~À-ÖØ-öø-įı-ſЀ-ҁҊ-ԧ‐-‧]+")
+#: The parts of a lower-case word of such characters.
+PARTS = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ſЀ-ҁҊ-ԧ]+|[0-9]|[^a-z0-9ß-öø-ſЀ-ҁҊ-ԧ]+")
+
+
+class PartIds(dict):
+    """Ids of the parts of words as the model of ``tokenizer`` gives them, found when a part is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.model, self.dtype = tokenizer.model, dtype
+        self.shown = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        shown = part if part.isascii() else self.shown.pre_tokenize_str(part)[0][0]
+        ids = np.array([token.id for token in self.model.tokenize(shown)], self.dtype).tobytes()
+        if len(part) <= LONGEST:
+            self[part] = ids
+        return ids
+
+
+class WordIds(dict):
+    """Ids of words, encoded when a word is first looked up.
+
+    Where a tokenizer file lower-cases words and cuts them as ``CUTTING``
+    says, words of ``PLAIN`` characters are cut here, and only parts not seen
+    before go to its model. All other words are encoded whole.
+    """
+
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        with open(path, encoding="utf-8") as file:
+            setup = json.load(file)
+        added = setup["added_tokens"]
+        self.cut = all(setup[step] == value for step, value in CUTTING.items()) and not any(token["normalized"] for token in added)
+        self.added = re.compile("|".join(re.escape(token["content"]) for token in added) or "(?!)")
+        self.parts = PartIds(self.tokenizer, self.dtype)
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        text = word.decode()
+        if self.cut and (text.isascii() and text.isprintable() or PLAIN.fullmatch(text)) and not self.added.search(text):
+            ids = b"".join(map(self.parts.__getitem__, PARTS.findall(text.lower())))
+        else:
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+        if len(word) <= LONGEST:
+            self[word] = ids
+        return ids
+
 
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
@@ -43,24 +129,18 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
+        self.known = WordIds(path)
+        self.dtype = self.known.dtype
 
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
-        split = [(text or b"").split() for text in texts]
-        new = list(set().union(*split).difference(self.known)) if split else []
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set().union(*split))
-        for start in range(0, len(new), 10_000):
-            words = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            self.known.update((word, np.array(ids.ids, self.dtype).tobytes()) for word, ids in zip(words, found))
-        known = self.known
-        return [np.frombuffer(b"".join([known[word] for word in words]), self.dtype) for words in split]
+        ids_of = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, (text or b"").split())), self.dtype) for text in texts]
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(path)
 
 
 def _runs(texts: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
@@ -140,7 +220,7 @@ def write_token_files(
     parts = rows.repartitionByRange("id").sortWithinPartitions("id", "text").select(F.col("id").cast("string"), "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, file, part = WordTokenizer(tokenizer), None, TaskContext.get().partitionId()
+        words, file, part = word_tokenizer(tokenizer), None, TaskContext.get().partitionId()
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
         end = np.array([end_id], words.dtype)
         for batch in batches:

@@ -173,6 +173,24 @@ def test_tokens_come_back_from_their_files(docs, rows):
     assert {tuple(r) for r in token_files.tokenized_documents(docs).collect()} == expected
 
 
+def test_words_are_put_together_from_known_parts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, words = Tokenizer.from_file(path), token_files.WordTokenizer(path)
+    words.encode([b"Tree tree, (TREE) tree's"])
+    assert set(words.known.parts) == {"tree", ",", "(", ")", "'s"}
+
+    rng = random.Random(8)
+    letters = [x for x in map(chr, range(0x3000)) if token_files.PLAIN.fullmatch(x)]
+    # Made up for the test: every such character between others, and words of any characters.
+    made = [word for x in letters for word in (x, f"a{x}b", f".{x}!", f"{x}'s", f"1{x}я")]
+    others = ["'", "s", "T", "re", ".", "7", "\u0301", "H\u0331", "Σ", "İ", "日", "\u00a0", "ﬁ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    made += ["".join(rng.choice(others + rng.sample(letters, 9)) for _ in range(rng.randrange(1, 12))) for _ in range(5000)]
+    for word, ids in zip(made, words.encode([word.encode() for word in made])):
+        assert ids.tolist() == plain.encode(word, add_special_tokens=False).ids, word
+
+
 def test_benchmark_passages_are_found(spark, docs, rows):
     passage = rows[9][1].split()
     items = [(1, " ".join(passage[5:20])), (2, "One"), (3, None), (4, " ".join(passage[:9]) + " other"), (None, "")]
