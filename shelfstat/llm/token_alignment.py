@@ -9,6 +9,9 @@ pair of ids tells which token of one vocabulary stands for which of the other.
 tokens match one to one, the two lists of ends agree at a fixed shift of their
 indices, so it doubles the stretch that it compares and jumps to the first
 difference; only there does it step token by token, and the shift changes.
+
+Tokens never reach across the space between two words, so a text's groups are
+those of its words in turn. Words are aligned once and then remembered.
 """
 
 from __future__ import annotations
@@ -31,10 +34,13 @@ from pyspark.sql import functions as F
 from shelfstat.session import stage
 from shelfstat.sources.tables import table_path
 
-#: Characters of a long text that are tokenized at a time. Neither tokenizer joins bytes across
-#: a space that follows a word, so long texts are cut there.
+#: Characters of a long text that are aligned at a time.
 PIECE = 1 << 20
-CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+#: The space between two words. Where no token of either side has a space after another character, texts are cut there.
+CUT = re.compile(r" (?<=\S )(?=\S)")
+JOINED = re.compile(r"\S ")
+#: Characters of the words that an aligner remembers; each word counts as 16 more.
+REMEMBERED = 8 << 20
 #: Links counted at a time before equal pairs are added up.
 COUNTED = 4 << 20
 #: Rows of the pair table that a task keeps in memory.
@@ -147,36 +153,60 @@ class Aligner:
         # Every id as it is written in a group: first side within and at its end, then the second side.
         sizes = [(len(self.lengths_a), b","), (len(self.lengths_a), b"|"), (len(self.lengths_b), b","), (len(self.lengths_b), b";")]
         self.written = [b"%d%s" % (number, mark) for size, mark in sizes for number in range(size)]
+        self.lengths_written = np.array([len(x) for x in self.written], np.int64)
+        joined = any(JOINED.search(x.decode(errors="replace")) for x in self.a.bytes_of + self.b.bytes_of)
+        self.cut = re.compile("(?!)") if joined else CUT
+        # Of each word its groups as written, its links, and which sides' tokens end with them.
+        self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
+        self.held = 0
 
     def describe(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
         """A text's tokens on both sides, groups, the checksum of its groups, and its links as ``a * size of b's vocabulary + b``."""
         nothing = (0, 0, 0, "", np.empty(0, np.uint32))
         if not text:
             return nothing
-        text, start, counts = " " + text, 0, np.zeros(3, np.int64)
-        check, links = hashlib.sha256(), []
+        start, counts = 0, np.zeros(3, np.int64)
+        check, found = hashlib.sha256(), []
         while start < len(text):
-            cut = CUT.search(text, start + PIECE) if start + PIECE < len(text) else None
-            stop = cut.start() if cut else len(text)
-            piece = text[start:stop]
-            ids_a, ids_b = self.a.encode(piece), self.b.encode(piece)
-            data = piece.encode()
-            if not b"".join([self.a.bytes_of[i] for i in ids_a]) == data == b"".join([self.b.bytes_of[i] for i in ids_b]):
+            cut = self.cut.search(text, start + PIECE)
+            words = self.cut.split(text[start : cut.start() if cut else len(text)])
+            if not self._learn([word for word in dict.fromkeys(words) if word not in self.known]):
                 return nothing
-            sizes, written, pairs = self._aligned(np.array(ids_a), np.array(ids_b))
-            check.update((b";" if start else b"") + written)
-            counts += sizes
-            links.append(pairs)
-            start = stop
-        return *counts.tolist(), check.hexdigest(), np.concatenate(links)
-
-    def _aligned(self, a: np.ndarray, b: np.ndarray) -> tuple[tuple[int, int, int], bytes, np.ndarray]:
-        ends = np.frombuffer(alignment(np.cumsum(self.lengths_a[a]).tolist(), np.cumsum(self.lengths_b[b]).tolist()), np.uint8)
+            written, links, ends = zip(*map(self.known.__getitem__, words))
+            check.update((b";" if start else b"") + b";".join(written))
+            ends = b"".join(ends)
+            groups = ends.count(BOTH)
+            counts += (ends.count(FIRST) + groups, ends.count(SECOND) + groups, groups)
+            found.append(np.frombuffer(b"".join(links), np.uint32))
+            start = cut.end() if cut else len(text)
+            if self.held > REMEMBERED:
+                self.known, self.held = {}, 0
+        return *counts.tolist(), check.hexdigest(), np.concatenate(found)
+
+    def _learn(self, words: list[str]) -> bool:
+        """Align new words as one text; false if a tokenizer does not give it back. Only the last may end with white space."""
+        if not words:
+            return True
+        text = " " + " ".join(words)
+        ids_a, ids_b = self.a.encode(text), self.b.encode(text)
+        data = text.encode()
+        if not b"".join([self.a.bytes_of[i] for i in ids_a]) == data == b"".join([self.b.bytes_of[i] for i in ids_b]):
+            return False
+        sizes = [len(word) + 1 for word in (words if len(data) == len(text) else map(str.encode, words))]
+        self.known.update(zip(words, self._aligned(np.array(ids_a), np.array(ids_b), np.cumsum(sizes))))
+        self.held += len(text) + 16 * len(words)
+        return True
+
+    def _aligned(self, a: np.ndarray, b: np.ndarray, stops: np.ndarray) -> Iterator[tuple[bytes, bytes, bytes]]:
+        """Groups, links and their ends for each stretch of bytes up to the next of ``stops``, where tokens of both sides end."""
+        ends_a = np.cumsum(self.lengths_a[a])
+        found = bytes(alignment(ends_a.tolist(), np.cumsum(self.lengths_b[b]).tolist()))
+        ends = np.frombuffer(found, np.uint8)
         closed = ends == BOTH
         at_a, at_b = np.flatnonzero(ends & FIRST), np.flatnonzero(ends & SECOND)
         # The token of each side in every link: as many as ended before it.
         done_a, done_b = np.cumsum(ends & FIRST, dtype=np.int64), np.cumsum(ends >> 1, dtype=np.int64)
-        pairs = a[done_a - (ends & FIRST)] * len(self.lengths_b) + b[done_b - (ends >> 1)]
+        pairs = (a[done_a - (ends & FIRST)] * len(self.lengths_b) + b[done_b - (ends >> 1)]).astype(np.uint32).tobytes()
 
         # A group is written with all its tokens of one side before those of the other.
         group = np.cumsum(closed) - closed
@@ -184,8 +214,14 @@ class Aligner:
         order = np.empty(len(a) + len(b), np.int64)
         order[np.arange(len(a)) + before_b[group[at_a]]] = a + len(self.lengths_a) * closed[at_a]
         order[np.arange(len(b)) + through_a[group[at_b]]] = b + len(self.lengths_b) * closed[at_b] + 2 * len(self.lengths_a)
-        written = b"".join(map(self.written.__getitem__, order.tolist()))[:-1]
-        return (len(a), len(b), len(through_a)), written, pairs.astype(np.uint32)
+        written = b"".join(map(self.written.__getitem__, order.tolist()))
+
+        last = at_a[np.searchsorted(ends_a, stops)]
+        places = np.cumsum(self.lengths_written[order])[done_a[last] + done_b[last] - 1].tolist()
+        place = link = 0
+        for next_place, next_link in zip(places, (last + 1).tolist()):
+            yield written[place : next_place - 1], pairs[4 * link : 4 * next_link], found[link:next_link]
+            place, link = next_place, next_link
 
 
 @functools.lru_cache(maxsize=1)

@@ -98,6 +98,24 @@ def test_long_texts_are_aligned_in_pieces(monkeypatch, piece):
     assert found[:4] == whole[:4] and found[4].tolist() == whole[4].tolist()
 
 
+def test_known_words_are_not_tokenized_again(monkeypatch):
+    rng = random.Random(6)
+    parts = ["a", "b ", " ", "  ", "Z", "'s", "1", "é", "\n", "\t", ".", "　", "日", "\x85", "\x1c", "the", " Wo", "\u0301"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 25))) for _ in range(2000)] + ODD
+    tokens = ta.Aligner(BYTES, PIECES)
+    for text in texts:
+        *sizes, links = tokens.describe(text)
+        plain = _plain(text, tokens.a, tokens.b)
+        width = len(tokens.b.bytes_of)
+        assert (*sizes, sorted(links.tolist())) == (*plain[:3], plain[4], sorted(i * width + j for i, j in plain[3])), text
+
+    read = []
+    monkeypatch.setattr(tokens.a, "encode", lambda text, encode=tokens.a.encode: read.append(text) or encode(text))
+    tokens.describe("one two, three")
+    tokens.describe("three one five two, one")
+    assert read == [" one two, three", " five"]
+
+
 def test_pairs_are_found_with_few_files_in_memory(tmp_path, monkeypatch):
     import pyarrow as pa
     import pyarrow.parquet as pq
